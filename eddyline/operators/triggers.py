@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eddyline.session import ship_package
+
 
 def _ddl(schema: T.StructType, names: Sequence[str], rename: dict[str, str] | None = None) -> list[str]:
     rename = rename or {}
@@ -122,6 +124,7 @@ def delta_trigger_scan(
                     out[f"best_{c}"] = pd.Series([b[j] for b in best_out], dtype=object)
             yield pd.DataFrame(out)
 
+    ship_package(df.sparkSession)
     parts = df.select(*need)
     parts = parts.repartition(num_partitions, F.col(key)) if num_partitions else parts.repartition(F.col(key))
     return parts.sortWithinPartitions(key, *order).mapInPandas(scan, ", ".join(out_fields))
