@@ -92,3 +92,15 @@ def read_table_stream(spark: SparkSession, folder: str, name: str, max_files_per
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
+
+
+def read_parquet_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream every Parquet file under ``folder`` (searched recursively) with the schema of table ``name``."""
+    reader = (
+        spark.readStream.schema(TABLE_SCHEMAS[name])
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.parquet")
+    )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(folder)
