@@ -127,9 +127,11 @@ def parse_asset(df: DataFrame, line: str = "line") -> DataFrame:
 
 def decode_word_envelopes(df: DataFrame, value: str = "value") -> DataFrame:
     """Header fields, word, count and reject_reason of word-count envelopes."""
-    env = F.col("_env")
-    staged = df.withColumn("_env", envelope.parse(value))
-    return staged.withColumns({**envelope.header_columns(env), **envelope.word_count_columns(env)}).drop("_env")
+    env, body = F.col("_env"), F.col("_body")
+    # Parse the envelope and its body once each; later expressions read the columns.
+    staged = df.withColumn("_env", envelope.parse(value)).withColumn("_body", envelope.parse(envelope.body_text(env)))
+    cols = {**envelope.header_columns(env), **envelope.word_count_columns(env, body)}
+    return staged.withColumns(cols).drop("_env", "_body")
 
 
 def decode_tally_envelopes(df: DataFrame, value: str = "value") -> DataFrame:

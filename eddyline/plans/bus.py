@@ -18,7 +18,7 @@ from eddyline.functions.timecols import to_ms
 from eddyline.operators import ordered, parse
 from eddyline.operators.windows import assign_tumbling
 from eddyline.plans.common import BUS_ORDER, KEY_CHUNK_MS, table
-from eddyline.session import run_folder
+from eddyline.session import checkpoint_root, run_folder
 
 WORD_TOPIC = "wc-envelopes"
 TALLY_TOPIC = "tally-envelopes"
@@ -194,6 +194,13 @@ def approx_top_words_daily(spark: SparkSession, folder: str, k: int = 20) -> Dat
 
 # --- tally records -----------------------------------------------------------
 
+def materialized(df: DataFrame) -> DataFrame:
+    """Write decoded records to the session's checkpoint folder before several branches read them,
+    so the decode runs once and lineage stays short."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def running_totals(tallies: DataFrame) -> DataFrame:
     """Per key, in arrival order: the key's first tag and the running amount total."""
     chunk = ordered.time_chunk(to_ms("broker_ts"), KEY_CHUNK_MS)
@@ -209,7 +216,7 @@ def message_running_totals_job(spark: SparkSession, folder: str) -> DataFrame:
     ``eddyline.streaming.tally.run_totals``.
     """
     out = run_folder(spark, "message_running_totals")
-    tallies = decoded_tallies(spark, folder, quarantine_to=f"{out}/quarantine")
+    tallies = materialized(decoded_tallies(spark, folder, quarantine_to=f"{out}/quarantine"))
     sinks.write_table(running_totals(tallies), f"{out}/totals")
     return spark.read.parquet(f"{out}/totals")
 
@@ -217,7 +224,7 @@ def message_running_totals_job(spark: SparkSession, folder: str) -> DataFrame:
 def tally_running_sum_ttl(spark: SparkSession, folder: str, ttl_ms: int = 1000) -> DataFrame:
     """Running totals whose state expires after ``ttl_ms`` without a write: a record at least
     ``ttl_ms`` after the key's previous one restarts the total and the first tag."""
-    tallies = decoded_tallies(spark, folder).withColumn("_ms", to_ms("broker_ts"))
+    tallies = materialized(decoded_tallies(spark, folder).withColumn("_ms", to_ms("broker_ts")))
     seg = ordered.gap_segments(
         tallies, ["key"], "_ms", ["kpartition", "koffset"], ttl_ms, KEY_CHUNK_MS, starts_at_gap=True, out="_segment"
     )
@@ -230,7 +237,7 @@ def tally_running_sum_ttl(spark: SparkSession, folder: str, ttl_ms: int = 1000)
 
 def tally_count_window_sum(spark: SparkSession, folder: str) -> DataFrame:
     """Per key, amount sums over consecutive pairs of records, with the first record's tag."""
-    tallies = decoded_tallies(spark, folder)
+    tallies = materialized(decoded_tallies(spark, folder))
     chunk = ordered.time_chunk(to_ms("broker_ts"), KEY_CHUNK_MS)
     numbered = ordered.number_rows(tallies, ["key"], BUS_ORDER, chunk)
     return (

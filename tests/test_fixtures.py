@@ -38,7 +38,7 @@ def test_bounded_watermark_concat_and_drop_rule(spark):
 
 
 def test_word_time_windows(spark):
-    lines = spark.createDataFrame([(i, f"woody {t}") for i, t in enumerate([1576581020000, 1576581220000, 1576581420000])],
+    lines = spark.createDataFrame([(i, f"wren {t}") for i, t in enumerate([1576581020000, 1576581220000, 1576581420000])],
                                   "line_no long, line string")
     parsed = parse.parse_word_time(lines)
     assert assign_tumbling(parsed, "event_ms", 1000).groupBy("window_start").count().count() == 3
