@@ -146,7 +146,11 @@ def word_branches(words: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 def message_word_fanout_job(spark: SparkSession, folder: str) -> DataFrame:
     """Decode word envelopes once, then write raw pairs, count-of-two sums and 10 s window sums
-    to their own outputs; returns the three outputs, labelled by ``branch``."""
+    to their own outputs; returns the three outputs, labelled by ``branch``.
+
+    ``eddyline.streaming.jobs.run_word_fanout`` runs the same three outputs as
+    streams, each with its own checkpoint, so a restart loses or repeats nothing.
+    """
     out = run_folder(spark, "message_word_fanout")
     words = decoded_words(spark, folder, quarantine_to=f"{out}/quarantine")
     sinks.write_table(words, f"{out}/decoded")

@@ -56,3 +56,17 @@ def test_late_rows_report_runs(spark, sf001):
     dropped = jobs.stream_late_rows_dropped(spark, sf001, files=24)
     rows = dropped.collect()
     assert all(r.window_end - r.window_start == 15000 for r in rows)
+
+
+def test_word_fanout_stream_across_restarts(spark, sf001, scratch):
+    records = spark.read.parquet(f"{sf001}/bus_messages.parquet")
+    backfill_folder(records, "koffset", 4, f"{scratch}/in", "bus_messages")
+    out = f"{scratch}/fan"
+    for _ in range(2):
+        jobs.run_word_fanout(spark, read_parquet_stream(spark, f"{scratch}/in", "bus_messages", max_files_per_trigger=2), out)
+    want = busjobs.message_word_fanout_job(spark, sf001)
+    raw = spark.read.parquet(f"{out}/raw")
+    assert raw.count() == want.where("branch = 'raw'").count()
+    assert raw.agg(F.sum("count")).first()[0] == want.where("branch = 'raw'").agg(F.sum("count")).first()[0]
+    pairs = spark.read.parquet(f"{out}/count")
+    assert pairs.count() == want.where("branch = 'count'").count()
