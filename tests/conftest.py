@@ -17,7 +17,6 @@ def spark():
     if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
         d = tempfile.mkdtemp(prefix="run-")
         s.sparkContext.setCheckpointDir(d)
-        s.conf.set("spark.checkpoint.dir", d)
     yield s
 
 
