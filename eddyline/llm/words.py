@@ -17,8 +17,8 @@ BLOCK = 1 << 17
 SPACES = b" \t\n\x0b\x0c\r"
 NOT_SPACE = bytes(c not in SPACES for c in range(256))
 
-_BASE = 0x9E3779B97F4A7C15
-_UNBASE = pow(_BASE, -1, 1 << 64)
+BASE = 0x9E3779B97F4A7C15
+UNBASE = pow(BASE, -1, 1 << 64)
 _TABLES: dict[str, np.ndarray] = {}
 
 
@@ -73,8 +73,8 @@ def _hash_words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     edge = np.flatnonzero(inside[1:] != inside[:-1])
     start, end = edge[::2], edge[1::2]
     sums = np.zeros(len(a) + 1, np.uint64)
-    np.cumsum(a * powers(_BASE, len(a)), out=sums[1:])
-    h = (sums[end] - sums[start]) * powers(_UNBASE, len(a) + 1)[start]
+    np.cumsum(a * powers(BASE, len(a)), out=sums[1:])
+    h = (sums[end] - sums[start]) * powers(UNBASE, len(a) + 1)[start]
     return start, mix(h + (end - start).astype(np.uint64))
 
 
@@ -103,7 +103,7 @@ def windows(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     out = np.zeros(count, np.uint64)
     for k in range(n):
-        out = out * np.uint64(_BASE) + h[k:k + count]
+        out = out * np.uint64(BASE) + h[k:k + count]
     owner = words.owner()
     whole = np.flatnonzero(owner[:count] == owner[n - 1:])
     return whole, mix(out[whole])
