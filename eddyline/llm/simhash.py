@@ -82,7 +82,8 @@ def linked(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     left = rows.where(gap == 0).select(key, F.col("bits").alias("a"))
     right = rows.where((gap != 0) | (F.col("mask.gap") == 0)).select(key, F.col("bits").alias("b"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    return left.join(right, (left["hash"] == right["hash"]) & near.between(1, max_bits)).select("a", "b")
+    # Spark estimates a side by the table it comes from, not by the rows made here, and would broadcast it.
+    return left.hint("merge").join(right, (left["hash"] == right["hash"]) & near.between(1, max_bits)).select("a", "b")
 
 
 def near_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
