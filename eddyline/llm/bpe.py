@@ -171,7 +171,8 @@ def decoded(ids, source: str, spark: SparkSession):
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decode = decoder(source)
         for column in batches:
-            yield pa.array([decode(x.as_py() or []) for x in column], pa.string())
+            values, edges = column.flatten().to_numpy(), np.concatenate([[0], np.cumsum(column.value_lengths().fill_null(0))])
+            yield pa.array([decode(values[a:b].tolist()) for a, b in zip(edges, edges[1:])], pa.string())
 
     return F.arrow_udf(run, "string")(ids)
 

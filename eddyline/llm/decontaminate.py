@@ -25,7 +25,7 @@ from eddyline.llm.words import Words, blocks, mix, powers, split_words
 MASKS = ("1110100111", "1101011011", "1011101101")
 OVERLAP = 16
 AGREE = 0.8
-FILTER_BITS = 22
+FILTER_BITS = 24
 
 _PUNCTUATION = string.punctuation.encode()
 _HITS = "doc_id long, at long, tokens array<int>, seed array<long>, place array<int>"
@@ -75,7 +75,7 @@ def _filter(test: DataFrame) -> np.ndarray:
     bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
     for r in rows.groupBy("word").agg(F.bit_or("bit").alias("bits")).toLocalIterator():
         bits[r.word] = r.bits & (1 << 64) - 1
-    return np.unpackbits(bits.view(np.uint8), bitorder="little").view(bool)
+    return bits
 
 
 def _regions(known: np.ndarray, reach: int):
@@ -83,11 +83,12 @@ def _regions(known: np.ndarray, reach: int):
     shift = np.uint64(64 - FILTER_BITS)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.unpackbits(known.view(np.uint8), bitorder="little").view(bool)
         for batch in batches:
             ids, start = batch.column(0).to_pylist(), 0
             for block in blocks(((t or "").encode() for t in batch.column(1).to_pylist())):
                 words = tokens(t.decode() for t in block)
-                found = [(at[hit], h[hit]) for at, h in seeds(words) for hit in [known[h.view(np.uint64) >> shift]]]
+                found = [(at[hit], h[hit]) for at, h in seeds(words) for hit in [seen[h.view(np.uint64) >> shift]]]
                 at, h = (np.concatenate(x) for x in zip(*found))
                 order = np.argsort(at, kind="stable")
                 at, h = at[order], h[order]
