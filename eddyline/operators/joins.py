@@ -1,4 +1,4 @@
-"""Joins: window joins of keyed feeds, dimension lookups and size-checked broadcasts."""
+"""Joins: window joins of keyed feeds and dimension lookups."""
 
 from __future__ import annotations
 
@@ -9,16 +9,6 @@ from pyspark.sql import functions as F
 
 from eddyline.functions.timecols import tumbling_start
 
-# Largest dimension (rows) shipped to every task as a broadcast.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast only after counting it; larger tables join by shuffle."""
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
-
 def window_join(
     left: DataFrame, right: DataFrame, key: str, left_ms: str | Column, right_ms: str | Column, size_ms: int,
 ) -> DataFrame:
@@ -39,7 +29,7 @@ def lookup(
 ) -> DataFrame:
     """Left-join ``dim.value`` onto ``facts`` by exact key, with ``default`` when missing."""
     dim_on = dim_on or on
-    d = broadcast_if_small(dim.select(F.col(dim_on).alias("_dim_key"), F.col(value).alias("_dim_value")))
+    d = dim.select(F.col(dim_on).alias("_dim_key"), F.col(value).alias("_dim_value"))
     j = facts.join(d, facts[on] == d["_dim_key"], "left")
     filled = F.coalesce(F.col("_dim_value"), F.lit(default)) if default is not None else F.col("_dim_value")
     return j.withColumn(out, filled).drop("_dim_key", "_dim_value")

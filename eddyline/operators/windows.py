@@ -35,8 +35,3 @@ def assign_sliding(
         df.withColumn(start, F.explode(sliding_starts(ms, size_ms, slide_ms, offset_ms % slide_ms)))
         .withColumn(end, F.col(start) + F.lit(size_ms))
     )
-
-
-def spark_offset(offset_ms: int, slide_ms: int) -> int:
-    """Spark's ``window`` needs ``|offset| < slide``; shift by whole slides, which names the same windows."""
-    return offset_ms % slide_ms

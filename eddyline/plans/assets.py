@@ -56,10 +56,13 @@ def upsert_assets(spark: SparkSession, folder: str, cell_table: str, quarantine_
     return f"{cell_table}/v={nxt}"
 
 
-def asset_cell_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the asset writes into a cell table (rejected lines quarantined); returns the cells."""
+def asset_cell_upsert_job(spark: SparkSession, folder: str, cell_table: str | None = None) -> DataFrame:
+    """Upsert the asset writes into a cell table (rejected lines quarantined); returns the cells.
+
+    Runs that name the same ``cell_table`` build on one another; without it a new table starts.
+    """
     out = run_folder(spark, "asset_cell_upsert")
-    path = upsert_assets(spark, folder, f"{out}/cells", quarantine_to=f"{out}/quarantine")
+    path = upsert_assets(spark, folder, cell_table or f"{out}/cells", quarantine_to=f"{out}/quarantine")
     return spark.read.parquet(path).select(*cellops.CELL_KEY, "value", "seq")
 
 

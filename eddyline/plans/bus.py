@@ -148,8 +148,8 @@ def message_word_fanout_job(spark: SparkSession, folder: str) -> DataFrame:
     """Decode word envelopes once, then write raw pairs, count-of-two sums and 10 s window sums
     to their own outputs; returns the three outputs, labelled by ``branch``.
 
-    ``eddyline.streaming.jobs.run_word_fanout`` runs the same three outputs as
-    streams, each with its own checkpoint, so a restart loses or repeats nothing.
+    ``eddyline.streaming.jobs.run_word_fanout`` keeps the same three outputs over a
+    stream that stops and resumes.
     """
     out = run_folder(spark, "message_word_fanout")
     words = decoded_words(spark, folder, quarantine_to=f"{out}/quarantine")
@@ -216,8 +216,8 @@ def running_totals(tallies: DataFrame) -> DataFrame:
 def message_running_totals_job(spark: SparkSession, folder: str) -> DataFrame:
     """Running tally totals per key after every record; rejects quarantined, totals written to a table.
 
-    The streaming form with checkpointed per-key state is
-    ``eddyline.streaming.tally.run_totals``.
+    ``eddyline.streaming.jobs.run_totals`` keeps the same totals over a stream that
+    stops and resumes.
     """
     out = run_folder(spark, "message_running_totals")
     tallies = materialized(decoded_tallies(spark, folder, quarantine_to=f"{out}/quarantine"))

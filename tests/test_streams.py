@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from eddyline.plans import bus as busjobs
@@ -10,20 +11,23 @@ from eddyline.sources.tables import read_parquet_stream
 from eddyline.streaming import jobs
 
 
-def test_totals_resume_across_restarts_equals_batch(spark, sf001, scratch):
+def rows(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
+@pytest.mark.parametrize("order", ["koffset", "newest first", "kpartition"])
+def test_totals_over_restarts_equal_batch_in_any_order(spark, sf001, scratch, order):
     records = spark.read.parquet(f"{sf001}/bus_messages.parquet")
-    backfill_folder(records, "koffset", 6, f"{scratch}/in", "bus_messages")
-    out = f"{scratch}/out"
-    for _ in range(3):
-        # Each run takes at most two files, then stops; the next resumes from the checkpoint.
-        jobs.run_totals(spark, read_parquet_stream(spark, f"{scratch}/in", "bus_messages", max_files_per_trigger=2), out)
-    got = spark.read.schema(jobs.TOTALS_SCHEMA).parquet(f"{out}/totals")
-    assert got.count() == got.select("kpartition", "koffset").distinct().count()
-    want = busjobs.message_running_totals_job(spark, sf001)
-    # Records are replayed in offset order here, so compare the per-key final totals.
-    last = lambda df: {r.key: r.t for r in df.groupBy("key").agg(F.max_by("total", F.struct("kpartition", "koffset")).alias("t")).collect()}
-    assert got.count() == want.count()
-    assert set(last(got)) == set(last(want))
+    place = {"koffset": F.col("koffset"), "newest first": -F.unix_millis("broker_ts"), "kpartition": F.col("kpartition").cast("long")}
+    files = 3
+    backfill_folder(records.withColumn("place", place[order]), "place", files, f"{scratch}/all", "bus_messages")
+    parts = sorted(os.listdir(f"{scratch}/all"))
+    assert len(parts) > 1
+    for name in parts:
+        # The next file lands only after the stream has stopped.
+        spark.read.parquet(f"{scratch}/all/{name}").drop("place").write.parquet(f"{scratch}/in/{name}")
+        got = jobs.run_totals(spark, read_parquet_stream(spark, f"{scratch}/in", "bus_messages"), f"{scratch}/out")
+    assert rows(got) == rows(busjobs.message_running_totals_job(spark, sf001))
 
 
 def test_landing_text_stream_reads_lines_once(spark, scratch):
@@ -58,15 +62,29 @@ def test_late_rows_report_runs(spark, sf001):
     assert all(r.window_end - r.window_start == 15000 for r in rows)
 
 
-def test_word_fanout_stream_across_restarts(spark, sf001, scratch):
+def test_word_fanout_over_restarts_equals_batch(spark, sf001, scratch):
     records = spark.read.parquet(f"{sf001}/bus_messages.parquet")
-    backfill_folder(records, "koffset", 4, f"{scratch}/in", "bus_messages")
-    out = f"{scratch}/fan"
-    for _ in range(2):
-        jobs.run_word_fanout(spark, read_parquet_stream(spark, f"{scratch}/in", "bus_messages", max_files_per_trigger=2), out)
+    for late in (1, 0):
+        records.where(F.col("kpartition") % 2 == late).write.parquet(f"{scratch}/in/bus_messages-{late}.parquet")
+        got = jobs.run_word_fanout(spark, read_parquet_stream(spark, f"{scratch}/in", "bus_messages"), f"{scratch}/fan")
     want = busjobs.message_word_fanout_job(spark, sf001)
-    raw = spark.read.parquet(f"{out}/raw")
-    assert raw.count() == want.where("branch = 'raw'").count()
-    assert raw.agg(F.sum("count")).first()[0] == want.where("branch = 'raw'").agg(F.sum("count")).first()[0]
-    pairs = spark.read.parquet(f"{out}/count")
-    assert pairs.count() == want.where("branch = 'count'").count()
+    for name, branch in got.items():
+        assert rows(branch) == rows(want.where(F.col("branch") == name))
+
+
+def test_long_loops_end_by_themselves(spark):
+    from eddyline.operators.iterate import iterate_until
+
+    step = lambda df: df.select((F.col("v") - 1).alias("v"))
+    start = spark.createDataFrame([(12,)], "v long").coalesce(1)
+    got = iterate_until(start, step, lambda df: F.col("v") > 0)
+    assert sorted(r.v for r in got.collect()) == list(range(12))
+    with pytest.raises(RuntimeError):
+        iterate_until(start, step, lambda df: F.col("v") > 0, max_rounds=5)
+
+
+def test_cells_last_between_runs(spark, sf001, scratch):
+    from eddyline.plans.assets import asset_cell_upsert_job
+
+    once = rows(asset_cell_upsert_job(spark, sf001, f"{scratch}/cells"))
+    assert rows(asset_cell_upsert_job(spark, sf001, f"{scratch}/cells")) == once
