@@ -11,6 +11,7 @@ exactly, in place and id; outside these tokens both parts stand as they are.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -28,6 +29,7 @@ TOKENIZER = "word_bpe_49k.json"
 LONG_RUN = 8192
 PIECE = 4096
 HELD_WORDS = 200_000
+WORD_AND_MARKS = re.compile(r"([A-Za-z]+)([^A-Za-z0-9\s]+)", re.A)
 _SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 _LOADED: dict[str, tuple] = {}
 
@@ -47,14 +49,14 @@ def tokenizer_json(path: str | None = None) -> str:
         return f.read()
 
 
-def _load(source: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    """The tokenizer and the ids of words seen so far, kept by the worker process."""
+def _load(source: str) -> tuple[Tokenizer, dict[str, bytes], dict[str, bytes]]:
+    """The tokenizer and the ids of words seen lately and before, kept by the worker process."""
     if source not in _LOADED:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         made = Tokenizer.from_str(source)
         made.no_truncation()
         made.no_padding()
-        _LOADED[source] = (made, {})
+        _LOADED[source] = (made, {}, {})
     return _LOADED[source]
 
 
@@ -63,16 +65,36 @@ def split_text(text: str) -> list[str]:
     return text.split(" ") if any(c in text for c in _SEPARATORS) else text.split()
 
 
+def word_parts(word: str) -> tuple[str, ...]:
+    """Parts of a word that are encoded alike on their own, so that fewer different ones remain.
+
+    Lower case and a cut between ASCII letters and the marks after them change no
+    token.  Apostrophes may belong to a contraction and ``<`` to a special token, so
+    words with them stay as they are.
+    """
+    if not word.isascii() or "<" in word or "'" in word:
+        return (word,)
+    m = WORD_AND_MARKS.fullmatch(word)
+    return (m[1].lower(), m[2]) if m else (word.lower(),)
+
+
 def encode_texts(source: str, texts: list[str]) -> list[np.ndarray]:
     """The token ids of each text."""
-    made, known = _load(source)
+    made, known, before = _load(source)
+    if len(known) > HELD_WORDS:  # words that no longer come up leave; the others return from here
+        known, before = {}, known
+        _LOADED[source] = (made, known, before)
     runs = [split_text(t) for t in texts]
-    new = list({w for words in runs for w in words if w not in known})
-    if len(known) + len(new) > HELD_WORDS:
-        known.clear()
-        new = list({w for words in runs for w in words})
-    for w, e in zip(new, made.encode_batch(new, add_special_tokens=False)):
-        known[w] = np.array(e.ids, np.int32).tobytes()
+    held = lambda w: known.get(w) or before.get(w)
+    made_of = {}
+    for w in {w for words in runs for w in words if w not in known}:
+        if ids := before.get(w):
+            known[w] = ids
+        else:
+            made_of[w] = word_parts(w)
+    new = list({p for parts in made_of.values() for p in parts if not held(p)})
+    known.update((p, np.array(e.ids, np.int32).tobytes()) for p, e in zip(new, made.encode_batch(new, add_special_tokens=False)))
+    known.update([(w, b"".join([held(p) or b"" for p in parts])) for w, parts in made_of.items()])
     return [np.frombuffer(b"".join([known[w] for w in words]), np.int32) for words in runs]
 
 
