@@ -171,8 +171,17 @@ def _find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         ids, at = batch.column(0).to_numpy(), 0
         for block in blocks((t or b"" for t in batch.column(1).cast(pa.binary()).to_pylist()), 1 << 18):
-            of, *rest = stretches(block)
-            yield pa.RecordBatch.from_arrays([pa.array(ids[at + of]), *map(pa.array, rest)], ["id", "first", "places", "key", "around"])
+            of, first, places, key, around = stretches(block)
+            own = ids[at + of]
+            # Of equal stretches in a block, one stands for all under their key.  The others
+            # are known to be repeated and need not meet there, so each gets a key of its own.
+            copies = np.full(len(of), 2)
+            _, lead, n = np.unique(around, return_index=True, return_counts=True)
+            copies[lead] = n
+            more = np.ones(len(of), bool)
+            more[lead] = False
+            key = np.where(more, mix((own.astype(np.uint64) << np.uint64(PLACE_BITS)) + first.astype(np.uint64)).view(np.int64), key)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (own, first, places, key, around, copies))], ["id", "first", "places", "key", "around", "copies"])
             at += len(block)
 
 
@@ -224,12 +233,12 @@ def repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFram
     Places count UTF-8 bytes.  Ids name texts: rows that repeat an id must repeat its text.
     """
     texts = docs.select(F.col(f"`{id}`").alias("id"), F.col(f"`{text}`").alias("text")).where(F.octet_length("text") >= LENGTH)
-    rows = arrow_map(texts, _find_stretches, "id long, first long, places long, key long, around long")
+    rows = arrow_map(texts, _find_stretches, "id long, first long, places long, key long, around long, copies long")
     key, same = Window.partitionBy("key"), Window.partitionBy("key", "around")
-    met = rows.withColumn("all", F.count("*").over(key)).where("all > 1").withColumn("times", F.count("*").over(same))
+    met = rows.withColumn("all", F.sum("copies").over(key)).where("all > 1").withColumn("times", F.sum("copies").over(same))
     met = met.withColumn("pick", F.row_number().over(same.orderBy("id", "first")))
     met = met.withColumn("least", F.min("times").over(key)).withColumn("kinds", F.sum(F.when(F.col("pick") == 1, 1)).over(key))
-    met = saved(met.drop("around"), "stretches")
+    met = saved(met.drop("around", "copies"), "stretches")
 
     wanted = met.where("pick = 1 and kinds > 1 and least = 1")
     each = F.collect_list(F.struct("key", "first", "places", "times")).alias("wanted")
