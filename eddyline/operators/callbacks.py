@@ -45,13 +45,15 @@ def window_process(
     fn: Callable[[pd.DataFrame], pd.DataFrame],
     schema: str,
     batched: bool = False,
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """Run ``fn`` over all rows of each group (for example a key and its window bounds).
 
     ``fn`` receives one group's rows as a pandas DataFrame (group columns
     included) and returns rows of ``schema``.  With ``batched=True`` it receives
     several complete groups at once and must group them itself, which lets it
-    use vectorized pandas instead of one Python call per window.  Rows are hash-partitioned by the
+    use vectorized pandas instead of one Python call per window.  Within a group, rows
+    come sorted by ``order``.  Rows are hash-partitioned by the
     group and sorted within partitions, and each task walks its Arrow batches,
     calling ``fn`` once per group; a group cut by a batch boundary is held until
     the next batch.  This avoids the per-group serialization cost of
@@ -60,23 +62,26 @@ def window_process(
     group = list(group)
     ship_package(df.sparkSession)
 
+    runs = lambda pdf: (pdf[group] != pdf[group].shift()).any(axis=1).cumsum()
+
+    def give(done: pd.DataFrame) -> pd.DataFrame:
+        return fn(done) if batched else pd.concat([fn(g) for _, g in done.groupby(runs(done), sort=False)], ignore_index=True)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pending = None
+        held: list[pd.DataFrame] = []  # the last group met, which the next batch may continue
         for pdf in batches:
-            if pending is not None and len(pending):
-                pdf = pd.concat([pending, pdf], ignore_index=True)
             if not len(pdf):
                 continue
-            ids = (pdf[group] != pdf[group].shift()).any(axis=1).cumsum()
-            last = ids.iloc[-1]
-            pending = pdf[ids == last]
-            done = pdf[ids != last]
-            if len(done) and batched:
-                yield fn(done)
-            elif len(done):
-                outs = [fn(g) for _, g in done.groupby(ids[ids != last], sort=False)]
-                yield pd.concat(outs, ignore_index=True)
-        if pending is not None and len(pending):
-            yield fn(pending)
-
-    return df.repartition(*group).sortWithinPartitions(*group).mapInPandas(run, schema)
+            ids = runs(pdf)
+            ends = ids == ids.iloc[-1]
+            if held and ends.all() and (held[-1][group].iloc[-1] == pdf[group].iloc[0]).all():
+                held.append(pdf)
+                continue
+            done = [*held, pdf[~ends]]
+            held = [pdf[ends]]
+            if sum(map(len, done)):
+                yield give(pd.concat(done, ignore_index=True))
+        if held:
+            yield give(pd.concat(held, ignore_index=True))
+
+    return df.repartition(*group).sortWithinPartitions(*group, *order).mapInPandas(run, schema)

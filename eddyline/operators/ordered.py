@@ -16,6 +16,8 @@ The carry table has at most one row per key and chunk, far fewer than the rows,
 and Spark chooses how to join it (AQE broadcasts it when it is small at run time).
 With no keys the same code gives a global scan, e.g. a running maximum over the
 whole input in arrival order, without a single-partition sort.
+
+Keys and the columns that chunks are cut by must not be null.
 """
 
 from __future__ import annotations
@@ -27,18 +29,21 @@ from pyspark.sql import functions as F
 
 CHUNK = "_chunk"
 
-_AGG = {"sum": F.sum, "max": F.max, "min": F.min, "count": F.count}
-_CARRY = {"sum": F.sum, "max": F.max, "min": F.min, "count": F.sum}
+_AGG = {"sum": F.sum, "max": F.max, "min": F.min, "count": F.count, "first": F.first}
+_CARRY = {"sum": F.sum, "max": F.max, "min": F.min, "count": F.sum, "first": F.first}
 
 
 def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join on ``keys`` treating nulls as equal, keeping the left key columns."""
+    """Join on ``keys``, keeping the left key columns.
+
+    Plain equality lets the join use the partitioning that a window over the same keys left.
+    """
     if not keys:
         raise ValueError("join keys required")
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     cond = None
     for k in keys:
-        c = left[k].eqNullSafe(r[f"_r_{k}"])
+        c = left[k] == r[f"_r_{k}"]
         cond = c if cond is None else cond & c
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
 
@@ -72,13 +77,16 @@ def prefix_scan(
     """Add running aggregates per key along ``order``.
 
     ``aggs`` maps an output column to ``(how, value, inclusive)``: ``how`` is one of
-    sum, max, min, count; ``inclusive`` says whether the current row counts.  An
-    exclusive sum or count of no rows is 0 and an exclusive max or min is null.
+    sum, max, min, count, first; ``inclusive`` says whether the current row counts.  An
+    exclusive sum or count of no rows is 0 and the others are null.  ``first`` is the
+    value of the key's first row, null if that is null.
     ``chunk`` must never decrease along ``order`` within a key.
     """
     keys = list(keys)
     d = df.withColumn(CHUNK, chunk)
     vals = {f"_v_{name}": (F.col(v) if isinstance(v, str) else v) for name, (_, v, _) in aggs.items()}
+    # A struct around a first value tells a null value from no row.
+    vals |= {f"_v_{name}": F.struct(vals[f"_v_{name}"].alias("v")) for name, (how, _, _) in aggs.items() if how == "first"}
     d = d.withColumns(vals)
     base = Window.partitionBy(*keys, CHUNK).orderBy(*order)
     incl = base.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -89,7 +97,8 @@ def prefix_scan(
     }
     d = d.withColumns(within)
 
-    totals = d.groupBy(*keys, CHUNK).agg(*[_AGG[how](f"_v_{name}").alias(f"_t_{name}") for name, (how, _, _) in aggs.items()])
+    total = lambda name, how: F.min_by(f"_v_{name}", F.struct(*order)) if how == "first" else _AGG[how](f"_v_{name}")
+    totals = d.groupBy(*keys, CHUNK).agg(*[total(name, how).alias(f"_t_{name}") for name, (how, _, _) in aggs.items()])
     cw = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(
         *keys, CHUNK, *[_CARRY[how](f"_t_{name}").over(cw).alias(f"_c_{name}") for name, (how, _, _) in aggs.items()]
@@ -101,6 +110,8 @@ def prefix_scan(
         c, w = F.col(f"_c_{name}"), F.col(f"_w_{name}")
         if how in ("sum", "count"):
             outs[name] = F.coalesce(c, F.lit(0)) + F.coalesce(w, F.lit(0))
+        elif how == "first":
+            outs[name] = F.coalesce(c, w).getField("v")
         elif how == "max":
             outs[name] = F.greatest(c, w)
         else:

@@ -6,12 +6,13 @@ by ``seq``; ``area_provinces`` maps an area to its province.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eddyline import sinks
+from eddyline.functions.timecols import to_ms
 from eddyline.operators import cells as cellops
-from eddyline.operators import joins, parse
+from eddyline.operators import joins, ordered, parse
 from eddyline.plans.common import table
 from eddyline.session import run_folder
 
@@ -75,6 +76,30 @@ def asset_province_enrich(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def asset_stay_job(spark: SparkSession, folder: str, rows_per_chunk: int = 500_000) -> DataFrame:
+    """Each asset's way in paired with its next way out: where it stayed and for how long.
+
+    A stay whose next line is another way in, or that has none, has no known end.  The
+    next line is found within chunks of write order, and over a chunk's end from a small
+    table of first lines, so an asset with very many lines spreads over many tasks.
+    """
+    moves = table(spark, folder, "asset_moves")
+    accepted, _ = parse.quarantine(parse.parse_asset(moves))
+    lines = accepted.where(F.col("type").isin("in", "out")).withColumn("ms", to_ms("written_ts"))
+    lines = lines.withColumn("chunk", ordered.range_chunk(moves, "seq", rows_per_chunk)).withColumn("line", F.struct("type", "ms"))
+    first = lines.groupBy("row_key", "chunk").agg(F.min_by("line", "seq").alias("line"))
+    later = first.select("row_key", "chunk", F.lead("line").over(Window.partitionBy("row_key").orderBy("chunk")).alias("later"))
+    near = F.lead("line").over(Window.partitionBy("row_key", "chunk").orderBy("seq"))
+    met = lines.withColumn("near", near).join(later, ["row_key", "chunk"]).where(F.col("type") == "in")
+    following = F.coalesce("near", "later")
+    stays = met.withColumn("out_ms", F.when(following["type"] == "out", following["ms"]))
+    placed = joins.lookup(stays, table(spark, folder, "area_provinces"), "area", "province", "province", default="")
+    return placed.select(
+        F.col("seq").alias("in_seq"), "row_key", "area", "province", F.col("ms").alias("in_ms"), "out_ms",
+        (F.col("out_ms") - F.col("ms")).alias("stay_ms"),
+    )
+
+
 def cell_bulk_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Each cell request answered with the current cell value (null when never written)."""
     requests = table(spark, folder, "cell_requests")

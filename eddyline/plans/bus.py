@@ -14,15 +14,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eddyline import sinks
+from eddyline.functions import envelope
 from eddyline.functions.timecols import to_ms
 from eddyline.operators import ordered, parse
 from eddyline.operators.windows import assign_tumbling
 from eddyline.plans.common import BUS_ORDER, KEY_CHUNK_MS, table
-from eddyline.session import checkpoint_root, run_folder
+from eddyline.session import checkpoint_root, prepare, run_folder
+from eddyline.sources.tables import FILES_PER_BATCH, read_table_stream
 
 WORD_TOPIC = "wc-envelopes"
 TALLY_TOPIC = "tally-envelopes"
 RECORD_ID = ["topic", "kpartition", "koffset"]
+# What a running tally keeps of the records so far.
+TOTALS = {"total": ("sum", "amount", True), "first_tag": ("first", "tag", True)}
 
 
 def bus(spark: SparkSession, folder: str, topic: str | None = None) -> DataFrame:
@@ -175,12 +179,44 @@ def publish_records(words: DataFrame, topic: str = "word-out") -> DataFrame:
 
 
 def word_publish_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Word counts rendered as ``word : count`` records for the ``word-out`` topic.
+    """Publish word counts as ``word : count`` records of the ``word-out`` topic; returns the published records."""
+    from eddyline.streaming.jobs import publish_words
 
-    ``eddyline.streaming.bus.publish_stream`` sends the same records to a broker
-    with a checkpoint; this returns the records themselves.
+    messages = read_table_stream(prepare(spark), folder, "bus_messages", FILES_PER_BATCH)
+    return publish_words(spark, messages, run_folder(spark, "word_publish"))
+
+
+def dead_letters(rejected: DataFrame, topic: str = "dead-letter") -> DataFrame:
+    """Rejected messages, unchanged, as bus records that say where they came from and what is wrong."""
+    return rejected.select(
+        F.col("topic").alias("source_topic"), F.col("kpartition").alias("source_kpartition"),
+        F.col("koffset").alias("source_koffset"), F.lit(topic).alias("topic"), F.col("msg_key").alias("key"), "value",
+        F.col("reject_reason").alias("reason"),
+    )
+
+
+def dead_letter_publish_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every message that cannot be decoded to the ``dead-letter`` topic; returns the published records."""
+    from eddyline.streaming.jobs import publish_dead_letters
+
+    messages = read_table_stream(prepare(spark), folder, "bus_messages", FILES_PER_BATCH)
+    return publish_dead_letters(spark, messages, run_folder(spark, "dead_letter_publish"))
+
+
+def producer_delay_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How long messages take from their creation at the producer to the bus, per topic and hour.
+
+    Percentiles are exact; a task holds the different delays of an hour, not its messages.
     """
-    return publish_records(decoded_words(spark, folder))
+    records = distinct_records(bus(spark, folder).select(*RECORD_ID, "broker_ts", "value"))
+    sent = records.withColumn("_env", envelope.parse("value")).withColumn("_ms", to_ms("broker_ts"))
+    delays = sent.select("topic", "_ms", (F.col("_ms") - envelope.header_columns(F.col("_env"))["create_ms"]).alias("delay"))
+    hourly = assign_tumbling(delays, "_ms", 3_600_000, start="hour_start")
+    at = lambda share: F.expr(f"cast(percentile_disc({share}) within group (order by delay) as bigint)")
+    return hourly.groupBy("topic", "hour_start").agg(
+        F.count("delay").alias("timed"), F.count_if(F.col("delay").isNull()).alias("untimed"),
+        at(0.5).alias("p50_ms"), at(0.99).alias("p99_ms"), F.max("delay").alias("max_ms"),
+    )
 
 
 def approx_top_words_daily(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
@@ -208,9 +244,8 @@ def materialized(df: DataFrame) -> DataFrame:
 def running_totals(tallies: DataFrame) -> DataFrame:
     """Per key, in arrival order: the key's first tag and the running amount total."""
     chunk = ordered.time_chunk(to_ms("broker_ts"), KEY_CHUNK_MS)
-    totals = ordered.prefix_scan(tallies, ["key"], BUS_ORDER, chunk, {"total": ("sum", "amount", True)})
-    first = tallies.groupBy("key").agg(F.min_by("tag", F.struct(*BUS_ORDER)).alias("first_tag"))
-    return ordered._join_on(totals, first, ["key"]).select("key", "kpartition", "koffset", "first_tag", "total")
+    totals = ordered.prefix_scan(tallies, ["key"], BUS_ORDER, chunk, TOTALS)
+    return totals.select("key", "kpartition", "koffset", "first_tag", "total")
 
 
 def message_running_totals_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -233,10 +268,8 @@ def tally_running_sum_ttl(spark: SparkSession, folder: str, ttl_ms: int = 1000)
         tallies, ["key"], "_ms", ["kpartition", "koffset"], ttl_ms, KEY_CHUNK_MS, starts_at_gap=True, out="_segment"
     )
     chunk = ordered.time_chunk("_ms", KEY_CHUNK_MS)
-    totals = ordered.prefix_scan(seg, ["key", "_segment"], BUS_ORDER, chunk, {"total": ("sum", "amount", True)})
-    first = seg.groupBy("key", "_segment").agg(F.min_by("tag", F.struct(*BUS_ORDER)).alias("first_tag"))
-    joined = ordered._join_on(totals, first, ["key", "_segment"])
-    return joined.select("key", "kpartition", "koffset", "first_tag", "total")
+    totals = ordered.prefix_scan(seg, ["key", "_segment"], BUS_ORDER, chunk, TOTALS)
+    return totals.select("key", "kpartition", "koffset", "first_tag", "total")
 
 
 def tally_count_window_sum(spark: SparkSession, folder: str) -> DataFrame:

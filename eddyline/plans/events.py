@@ -18,7 +18,7 @@ from eddyline.operators import lateness, ordered
 from eddyline.operators.aggregates import max_by_row, ordered_concat, sum_keep_first, sum_keep_last, window_label
 from eddyline.operators.callbacks import window_process as run_window_process
 from eddyline.operators.callbacks import window_reduce as run_window_reduce
-from eddyline.operators.iterate import countdown
+from eddyline.operators.iterate import countdown, iterate_until
 from eddyline.operators.windows import assign_tumbling
 from eddyline.plans.common import table
 from eddyline.session import run_folder
@@ -67,6 +67,20 @@ def qty_countdown_iterate(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def countdown_iteration_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Send every event's qty round a loop that subtracts 1 until no value is positive.
+
+    Writes two outputs, all results (``minusOne``) and those fed back
+    (``stillGreaterThanZero``), and returns them with their label.
+    """
+    out = run_folder(spark, "countdown_iteration")
+    start = events(spark, folder).where(F.col("qty").isNotNull()).select("seq", F.col("qty").cast("bigint").alias("value"))
+    steps = iterate_until(start, lambda df: df.withColumn("value", F.col("value") - 1), lambda df: F.col("value") > 0)
+    for label, rows in (("minusOne", steps), ("stillGreaterThanZero", steps.where("fed_back"))):
+        sinks.write_table(rows.select("seq", "round", "value"), f"{out}/label={label}")
+    return spark.read.parquet(out).select("label", "seq", "round", "value")
+
+
 # --- event-time windows ------------------------------------------------------
 
 def event_tumbling_qty(spark: SparkSession, folder: str, size_ms: int = MINUTE) -> DataFrame:
@@ -224,11 +238,11 @@ def describe_windows(pdf: pd.DataFrame) -> pd.DataFrame:
 def window_process(spark: SparkSession, folder: str, window_ms: int = MINUTE) -> DataFrame:
     """User code over every key's 1 minute window with its bounds (a pandas function per window)."""
     rows = assign_tumbling(timed(spark, folder), "event_ms", window_ms).select(
-        "src_key", "window_start", "window_end", "payload", "qty"
+        "src_key", "window_start", "window_end", "payload", "qty", "seq"
     )
     schema = ("src_key string, window_start bigint, window_end bigint, rows bigint, "
               "distinct_payloads bigint, median_qty double, label string")
-    return run_window_process(rows, ["src_key", "window_start", "window_end"], describe_windows, schema, batched=True)
+    return run_window_process(rows, ["src_key", "window_start", "window_end"], describe_windows, schema, batched=True, order=["seq"])
 
 
 __all__ = [name for name in dir() if not name.startswith("_")] + ["window_label"]

@@ -80,24 +80,27 @@ def word_count_line_parse(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- word counts over arrival-time windows -----------------------------------
 
-def sliding_word_counts(words: DataFrame, size_ms: int = 5000, slide_ms: int = 1000) -> DataFrame:
-    """Occurrences per word and sliding window of landing time."""
-    windows = assign_sliding(words.withColumn("_ms", to_ms("landed_ts")), "_ms", size_ms, slide_ms)
-    return windows.groupBy("word", "window_start", "window_end").agg(F.count(F.lit(1)).alias("count"))
+def count_by_second(words: DataFrame) -> DataFrame:
+    """Occurrences per word and ``second`` of landing time (epoch ms)."""
+    seconds = assign_tumbling(words.withColumn("_ms", to_ms("landed_ts")), "_ms", 1000, start="second")
+    return seconds.groupBy("word", "second").agg(F.count(F.lit(1)).alias("count"))
 
 
-def line_sliding_word_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """All chatter tokens (the empty token included) counted over 5 s windows sliding by 1 s."""
-    lines = feed(spark, folder, "chatter").select("path", "line_no", "line", "landed_ts")
-    words = parse.line_tokens(lines).withColumnRenamed("token", "word")
-    counts = sliding_word_counts(words)
-    return counts.withColumn("rendered", sinks.word_count_text("word", "count"))
+def sliding_word_counts(seconds: DataFrame, size_ms: int = 5000, slide_ms: int = 1000) -> DataFrame:
+    """Occurrences per word and sliding window, from counts by second; both sizes are whole seconds."""
+    windows = assign_sliding(seconds, "second", size_ms, slide_ms)
+    return windows.groupBy("word", "window_start", "window_end").agg(F.sum("count").alias("count"))
 
 
 def line_sliding_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Sliding word counts, also exported as ``word : count`` text files; returns the counts."""
+    """Words of streamed chatter lines (the empty token included) over 5 s windows sliding by 1 s.
+
+    Also writes the counts as ``word : count`` text files.
+    """
+    from eddyline.streaming.jobs import stream_line_word_count
+
     out = run_folder(spark, "line_sliding_word_count")
-    counts = line_sliding_word_counts(spark, folder)
+    counts = stream_line_word_count(spark, folder).withColumn("rendered", sinks.word_count_text("word", "count"))
     sinks.write_table(counts, f"{out}/counts")
     result = spark.read.parquet(f"{out}/counts")
     sinks.write_text(result, "rendered", f"{out}/text")

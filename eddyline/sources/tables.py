@@ -72,6 +72,10 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+# Files that one micro-batch takes, so that a long backlog is read in steps of bounded size.
+FILES_PER_BATCH = 200
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 

@@ -68,9 +68,9 @@ def sql_rows(con, sql: str, columns):
 
 def reason_to_flag(rows, columns):
     """Reject reasons are free text; compare only whether one is present."""
-    if "reject_reason" not in columns:
+    i = next((i for i, c in enumerate(columns) if c in ("reject_reason", "reason")), None)
+    if i is None:
         return rows
-    i = columns.index("reject_reason")
     fixed = [tuple((x is not None) if j == i else x for j, x in enumerate(r)) for r in rows]
     return sorted(fixed, key=lambda t: tuple((x is None, str(type(x)), x if x is not None else 0) for x in t))
 

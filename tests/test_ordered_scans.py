@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from eddyline.operators import ordered, triggers
+from eddyline.operators.callbacks import window_process
 
 
 def _random_rows(n, keys, seed):
@@ -20,15 +21,18 @@ def test_prefix_scan_matches_plain_window(spark):
     df = spark.createDataFrame(rows, "k string, seq long, ms long, v long").repartition(5)
     sorted_ms = df.withColumn("t", F.col("seq") * 10)
     got = ordered.prefix_scan(sorted_ms, ["k"], ["t"], ordered.time_chunk("t", 700),
-                              {"s": ("sum", "v", True), "m": ("max", "v", False), "n": ("count", F.lit(1), True)})
+                              {"s": ("sum", "v", True), "m": ("max", "v", False), "n": ("count", F.lit(1), True),
+                               "f": ("first", F.nullif("v", F.lit(rows[0][3])), True)})
     w = Window.partitionBy("k").orderBy("t")
     want = sorted_ms.select(
         "k", "seq",
         F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("s"),
         F.max("v").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("m"),
         F.count(F.lit(1)).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("n"),
+        F.first(F.nullif("v", F.lit(rows[0][3]))).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("f"),
     )
-    assert sorted(map(tuple, got.select("k", "seq", "s", "m", "n").collect())) == sorted(map(tuple, want.collect()))
+    order = lambda df: sorted(map(tuple, df.select("k", "seq", "s", "m", "n", "f").collect()), key=lambda r: r[:2])
+    assert order(got) == order(want)
 
 
 def test_global_prior_max_with_small_chunks(spark):
@@ -74,3 +78,15 @@ def test_trigger_scan_matches_brute_force(spark):
                                        time="ms", horizon_ms=10000, pick="sp", carry=["seq"])
     got = {r.seq: (r.fires, r.best_seq) for r in scan.collect()}
     assert got == _brute_trigger(pd.DataFrame(rows, columns=["k", "seq", "d", "ms", "sp"]), 50.0, 10000)
+
+
+def test_window_callback_sees_whole_groups_in_order(spark):
+    rows = _random_rows(3000, ["a", "b", "c"], 5)
+    df = spark.createDataFrame(rows, "k string, seq long, ms long, v long").repartition(6)
+    text = lambda pdf: pd.DataFrame({"k": [pdf.k.iloc[0]], "seqs": [",".join(map(str, pdf.seq))]})
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "100")  # groups go over many batches
+    got = {r.k: r.seqs for r in window_process(df, ["k"], text, "k string, seqs string", order=["seq"]).collect()}
+    spark.conf.set(size, before)
+    assert got == {k: ",".join(str(r[1]) for r in rows if r[0] == k) for k in "abc"}

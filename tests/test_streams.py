@@ -56,10 +56,49 @@ def test_bus_landing_is_idempotent(spark, sf001, scratch):
     assert landed.count() == batch.select("topic", "kpartition", "koffset").distinct().count()
 
 
-def test_late_rows_report_runs(spark, sf001):
-    dropped = jobs.stream_late_rows_dropped(spark, sf001, files=24)
-    rows = dropped.collect()
-    assert all(r.window_end - r.window_start == 15000 for r in rows)
+def test_late_rows_are_reported(spark, scratch):
+    # Made up: one event a minute, every 20th with an event time of five hours before.
+    late = (F.col("id") % 20 == 19).cast("long")
+    log = spark.range(600).select(
+        F.col("id").alias("seq"), F.lit("k").alias("src_key"), F.lit("").alias("payload"), F.lit(1).alias("qty"),
+        (F.lit(1_700_000_000_000) + F.col("id") * 60_000 - late * 18_000_000).alias("event_ms"), F.lit(False).alias("marker"),
+        F.timestamp_millis(F.lit(1_700_000_000_000) + F.col("id") * 60_000).alias("arrival_ts"),
+    )
+    log.write.parquet(f"{scratch}/timed_events.parquet")
+    dropped = jobs.stream_late_rows_dropped(spark, scratch, files=10).collect()
+    seqs = {r.seq for r in dropped}
+    assert {i for i in range(180, 600) if i % 20 == 19} <= seqs <= {i for i in range(600) if i % 20 == 19}
+    assert all(r.window_start <= r.event_ms < r.window_end == r.window_start + 15000 for r in dropped)
+
+
+def test_publishing_over_restarts_equals_batch(spark, sf001, scratch):
+    records = spark.read.parquet(f"{sf001}/bus_messages.parquet")
+    for late in (1, 0):
+        records.where(F.col("kpartition") % 2 == late).write.parquet(f"{scratch}/in/bus_messages-{late}.parquet")
+        messages = read_parquet_stream(spark, f"{scratch}/in", "bus_messages")
+        for _ in range(2):  # a run without new messages publishes nothing
+            words = jobs.publish_words(spark, messages, f"{scratch}/words")
+        letters = jobs.publish_dead_letters(spark, messages, f"{scratch}/letters")
+    assert rows(words) == rows(busjobs.publish_records(busjobs.decoded_words(spark, sf001)))
+    assert rows(letters) == rows(busjobs.dead_letter_publish_job(spark, sf001))
+
+
+def test_publishing_without_rejects_gives_no_letters(spark, scratch):
+    body = '{"jsonString": "{\\"word\\": \\"a\\", \\"count\\": 2}"}'
+    one = spark.sql("SELECT 'wc-envelopes' topic, 0 kpartition, 1L koffset, timestamp'2025-03-03 00:00:00' broker_ts, string(null) msg_key")
+    one.withColumn("value", F.lit(body)).write.parquet(f"{scratch}/in/bus_messages.parquet")
+    messages = read_parquet_stream(spark, f"{scratch}/in", "bus_messages")
+    assert jobs.publish_dead_letters(spark, messages, f"{scratch}/letters").count() == 0
+    assert [r.value for r in jobs.publish_words(spark, messages, f"{scratch}/words").collect()] == ["a : 2"]
+
+
+def test_word_counts_over_restarts_equal_one_run(spark, sf001, scratch):
+    lines = spark.read.parquet(f"{sf001}/landed_lines.parquet").where("feed = 'chatter'")
+    for part in (1, 0):  # later lines land first
+        late = F.col("landed_ts") < F.lit("2025-03-06").cast("timestamp")
+        lines.where(late == F.lit(part == 0)).write.parquet(f"{scratch}/in/landed_lines-{part}.parquet")
+        got = jobs.run_word_counts(spark, read_parquet_stream(spark, f"{scratch}/in", "landed_lines"), f"{scratch}/out")
+    assert rows(got) == rows(jobs.stream_line_word_count(spark, sf001))
 
 
 def test_word_fanout_over_restarts_equals_batch(spark, sf001, scratch):
