@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eddyline.llm.frames import fresh, table
 
 MAX_RATIO = 0.05
-MIN_PAGES = 20
+MIN_PAGES = 2
 
 
 def _lines(text: Column) -> Column:
@@ -29,18 +29,18 @@ def _key(line: Column) -> Column:
 def boilerplate(docs: DataFrame, host: str = "source", text: str = "text", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """``host``, ``line`` (hash), ``pages`` and ``ratio`` of each line above ``max_ratio``.
 
-    Blank lines are never boilerplate, and no line is on hosts of fewer than
-    ``min_pages`` different pages, where a ratio says little.  Rows without a host
-    form a site of their own.
+    A line must also stand on at least ``min_pages`` different pages: on a small host a
+    single page is a large ratio, but only a line that recurs is boilerplate.  Blank
+    lines never are.  Rows without a host form a site of their own.
     """
     page = docs.select(F.col(f"`{host}`").alias("host"), F.col(f"`{text}`").alias("text")).where("text is not null").select("host", "text", F.xxhash64("text").alias("page"))
-    total = page.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("all_pages")).where(F.col("all_pages") >= min_pages)
+    total = page.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("all_pages"))
     filled = F.filter(_lines(F.col("text")), lambda x: F.trim(x) != "")
     keys = F.array_distinct(F.transform(filled, _key))
     seen = page.select("host", "page", F.explode(keys).alias("line")).distinct().groupBy("host", "line").agg(F.count("*").alias("pages"))
     ratio = F.col("pages") / F.col("all_pages")
     # Hosts are few beside lines, but not bounded: Spark picks the join by their size.
-    met = seen.where("pages > 1").alias("s").join(total.alias("t"), F.col("s.host").eqNullSafe(F.col("t.host")))
+    met = seen.where(F.col("pages") >= min_pages).alias("s").join(total.alias("t"), F.col("s.host").eqNullSafe(F.col("t.host")))
     return met.where(ratio > max_ratio).select("s.host", "line", "pages", ratio.alias("ratio"))
 
 
