@@ -109,8 +109,14 @@ def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_first_of_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of their near-duplicate group."""
-    groups = near_groups(docs)
-    (kept,) = fresh(docs, "kept_id")
-    first = groups.select(F.col("component").alias(kept)).distinct()
-    return docs.join(first, docs["doc_id"] == first[kept], "left_semi")
+    """One row of ``docs`` for each near-duplicate group: that of the smallest id.
+
+    Rows are told apart by a number of their own, written once with them, so that rows
+    without an id or with the same id count as any others.  Null ids come last.
+    """
+    number, kept = fresh(docs, "row_number", "kept_row")
+    rows = saved(docs.withColumn(number, F.monotonically_increasing_id()), "numbered-documents")
+    order = F.struct(F.col("doc_id").isNull().alias("without"), F.col("doc_id").alias("id"), F.col(number).alias("row"))
+    groups = near_groups(rows.select(order.alias("place"), "text"), id="place")
+    first = groups.select(F.col("component.row").alias(kept)).distinct()
+    return rows.join(first, rows[number] == first[kept], "left_semi").drop(number)
