@@ -180,7 +180,7 @@ def _find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             copies[lead] = n
             more = np.ones(len(of), bool)
             more[lead] = False
-            key = np.where(more, mix((own.astype(np.uint64) << np.uint64(PLACE_BITS)) + first.astype(np.uint64)).view(np.int64), key)
+            key = np.where(more, mix(mix(own.astype(np.uint64)) + first.astype(np.uint64)).view(np.int64), key)
             yield pa.RecordBatch.from_arrays([*map(pa.array, (own, first, places, key, around, copies))], ["id", "first", "places", "key", "around", "copies"])
             at += len(block)
 
@@ -227,10 +227,11 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from give()
 
 
-def repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+def repeats(docs: DataFrame, id: str, text: str = "text") -> DataFrame:
     """``id``, ``start`` and ``stop`` of runs of places where a repeated string of 400 bytes starts.
 
-    Places count UTF-8 bytes.  Ids name texts: rows that repeat an id must repeat its text.
+    Places count UTF-8 bytes.  ``id`` is a number that each row has for itself, never null,
+    and that stays the same whenever ``docs`` is read.
     """
     texts = docs.select(F.col(f"`{id}`").alias("id"), F.col(f"`{text}`").alias("text")).where(F.octet_length("text") >= LENGTH)
     rows = arrow_map(texts, _find_stretches, "id long, first long, places long, key long, around long, copies long")
@@ -255,11 +256,12 @@ def repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFram
     return whole.union(compared).union(alone).withColumnRenamed("id", id)
 
 
-def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with a last column, a struct of ``n_removed``, ``n_spans`` and the ``kept`` bytes.
 
     Every byte that a repeated string covers goes, in all its copies.  Null texts are
-    empty, and texts shorter than 400 bytes stay whole.
+    empty, and texts shorter than 400 bytes stay whole.  Rows are numbered and written
+    once, so that it does not matter whether they have ids.
     """
     ship_package(docs.sparkSession)
 
@@ -279,13 +281,14 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
                 out.append({"n_removed": int(gone.sum()), "n_spans": len(_ranges(gone)[0]), "kept": data[~gone].tobytes()})
             yield pa.array(out, pa.struct([("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]))
 
-    key, runs, result = fresh(docs, "text_id", "runs", "passages")
-    found = repeats(docs, id, text).groupBy(id).agg(F.collect_list(F.struct("start", "stop")).alias(runs)).withColumnRenamed(id, key)
-    met = docs.join(found, docs[id] == found[key], "left")
+    number, key, runs, result = fresh(docs, "row_number", "text_row", "runs", "passages")
+    rows = saved(docs.withColumn(number, F.monotonically_increasing_id()), "numbered-texts")
+    found = repeats(rows, number, text).groupBy(number).agg(F.collect_list(F.struct("start", "stop")).alias(runs)).withColumnRenamed(number, key)
+    met = rows.join(found, rows[number] == found[key], "left")
     shape = "n_removed long, n_spans long, kept binary"
     made = F.arrow_udf(cut, shape)(F.when(F.col(runs).isNotNull(), F.col(f"`{text}`")), F.col(runs))
     nothing = F.struct(F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"), F.coalesce(F.col(f"`{text}`"), F.lit("")).cast("binary").alias("kept"))
-    return met.withColumn(result, F.coalesce(made, nothing)).drop(key, runs)
+    return met.withColumn(result, F.coalesce(made, nothing)).drop(number, key, runs)
 
 
 def repeat_report(spark: SparkSession, folder: str) -> DataFrame:
