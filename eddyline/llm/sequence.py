@@ -212,7 +212,7 @@ def score(docs: DataFrame, counts: DataFrame, lex: Lexicon, chain: Chain, id: st
     """``id``, ``n_tokens``, ``n_known``, ``base_score`` (add-one unigrams) and ``score``.
 
     A null text is empty and has its end token alone.  Rows that repeat both id and
-    text are given once.  The most frequent words are looked up in the tasks; the
+    text are summed together, and each is given.  The most frequent words are looked up in the tasks; the
     others meet their counts in a join, so that every count is exact.
     """
 
@@ -251,6 +251,7 @@ def score(docs: DataFrame, counts: DataFrame, lex: Lexicon, chain: Chain, id: st
         (F.sum("log") + F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 1))).alias("log"),
         F.sum("model").alias("model"),
     )
+    met = met.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
     each = lambda c: F.col(c) / F.col("copies")
     return met.select(
         F.col("id").alias(id), each("n_tokens").cast("long").alias("n_tokens"), each("n_known").cast("long").alias("n_known"),
