@@ -292,9 +292,13 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def repeat_report(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document in ``documents`` repeats elsewhere, and a digest of the rest."""
+    """How much of each document in ``documents`` repeats elsewhere, a digest of the rest, and the rest as text.
+
+    Where a cut parts a character, the text holds a replacement character; the digest is of the bytes.
+    """
     docs = remove_repeats(table(spark, folder, "documents").select("doc_id", "text"))
     return docs.select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         "passages.n_removed", "passages.n_spans", F.sha2("passages.kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("passages.kept").cast("string")).alias("text"),
     )
