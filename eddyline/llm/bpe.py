@@ -118,7 +118,7 @@ class Coder:
         Apostrophes may belong to a contraction and ``<`` to a special token: words with
         them, with digits or with letters beyond Latin take all steps of the tokenizer.
         """
-        if self.letters and max(word) < LATIN_END:
+        if word and self.letters and max(word) < LATIN_END:
             if word.isalpha():
                 low = word.lower() if self.lower else word
                 if low != word:
