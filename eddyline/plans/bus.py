@@ -251,7 +251,7 @@ def running_totals(tallies: DataFrame) -> DataFrame:
 def message_running_totals_job(spark: SparkSession, folder: str) -> DataFrame:
     """Running tally totals per key after every record; rejects quarantined, totals written to a table.
 
-    ``eddyline.streaming.jobs.run_totals`` keeps the same totals over a stream that
+    ``eddyline.streaming.balances.run_totals`` keeps the same totals over a stream that
     stops and resumes.
     """
     out = run_folder(spark, "message_running_totals")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eddyline.plans import bus as busjobs
 from eddyline.sources.landing import backfill_folder, read_landing, read_landing_stream
 from eddyline.sources.tables import read_parquet_stream
-from eddyline.streaming import jobs
+from eddyline.streaming import balances, jobs
 
 
 def rows(df):
@@ -26,7 +26,7 @@ def test_totals_over_restarts_equal_batch_in_any_order(spark, sf001, scratch, or
     for name in parts:
         # The next file lands only after the stream has stopped.
         spark.read.parquet(f"{scratch}/all/{name}").drop("place").write.parquet(f"{scratch}/in/{name}")
-        got = jobs.run_totals(spark, read_parquet_stream(spark, f"{scratch}/in", "bus_messages"), f"{scratch}/out")
+        got = balances.run_totals(spark, read_parquet_stream(spark, f"{scratch}/in", "bus_messages"), f"{scratch}/out")
     assert rows(got) == rows(busjobs.message_running_totals_job(spark, sf001))
 
 
