@@ -15,6 +15,7 @@ from eddyline.operators import cells as cellops
 from eddyline.operators import joins, ordered, parse
 from eddyline.plans.common import table
 from eddyline.session import run_folder
+from eddyline.sinks.chunks import ChunkTable
 
 QUALIFIERS = ["type", "area", "sku"]
 FAMILY = ""
@@ -67,6 +68,44 @@ def asset_cell_upsert_job(spark: SparkSession, folder: str, cell_table: str | No
     return spark.read.parquet(path).select(*cellops.CELL_KEY, "value", "seq")
 
 
+def merge_day(spark: SparkSession, moves: DataFrame, day_start: int, out: str) -> DataFrame:
+    """Merge one day's asset lines into the cell table in ``out``; returns the reports of all days so far.
+
+    The report is committed before the cells, and both replace what the day had: a run
+    that was interrupted can be repeated, and repeating a finished one changes nothing.
+    """
+    accepted, rejected = parse.quarantine(parse.parse_asset(moves))
+    day = F.lit(day_start).cast("bigint").alias("day_start")
+    ChunkTable(spark, f"{out}/quarantine", "day_start bigint, seq bigint, row_key string, line string, reject_reason string", "day_start").replace(
+        rejected.select(day, "seq", "row_key", "line", "reject_reason"))
+    cells = ChunkTable(spark, f"{out}/cells", "row_key string, family string, qualifier string, value string, seq bigint", "qualifier")
+    reports = ChunkTable(spark, f"{out}/reports", "day_start bigint, qualifier string, inserted bigint, changed bigint, unchanged bigint, stored bigint", "day_start")
+    current = cells.read()
+    written = cellops.merge_cells(cellops.cells_from_columns(accepted, "row_key", FAMILY, QUALIFIERS, "seq"))
+    old = current.withColumnsRenamed({"value": "old_value", "seq": "old_seq"})
+    met = written.join(old, cellops.CELL_KEY, "left")
+    new = F.col("old_seq").isNull()
+    changed = ~new & (F.col("seq") > F.col("old_seq")) & ~F.col("value").eqNullSafe(F.col("old_value"))
+    counts = met.groupBy("qualifier").agg(F.count_if(new).alias("inserted"), F.count_if(changed).alias("changed"), F.count_if(~new & ~changed).alias("unchanged"))
+    held = current.groupBy("qualifier").agg(F.count(F.lit(1)).alias("held"))
+    report = counts.join(held, "qualifier", "left").select(
+        day, "qualifier", "inserted", "changed", "unchanged", (F.coalesce("held", F.lit(0)) + F.col("inserted")).alias("stored"))
+    reports.replace(report)
+    cells.replace(cellops.merge_cells(written, current))
+    return reports.read()
+
+
+def asset_cell_daily_merge_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge asset lines day by day into one cell table; for each day, how many cells were added, changed or left alone."""
+    out = run_folder(spark, "asset_cell_daily_merge")
+    moves = table(spark, folder, "asset_moves")
+    day = F.floor(F.unix_millis("written_ts") / 86_400_000) * 86_400_000
+    accepted, _ = parse.quarantine(parse.parse_asset(moves))
+    for (start,) in accepted.select(day.alias("day")).distinct().orderBy("day").collect():
+        reports = merge_day(spark, moves.where(day == start).select("seq", "row_key", "line"), start, out)
+    return reports
+
+
 def asset_province_enrich(spark: SparkSession, folder: str) -> DataFrame:
     """Each accepted asset write with the province of its area (empty text when unknown)."""
     provinces = table(spark, folder, "area_provinces")

@@ -9,7 +9,7 @@ watermark audits here replay watermark policies over the arrival log.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eddyline import sinks
@@ -178,14 +178,17 @@ def lateness_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000)
     ).select(F.element_at(F.array(*[F.lit(q) for q in qs]), F.col("i") + 1).alias("q"), F.col("lag_ms").cast("bigint"))
 
 
+def windowed(rows: DataFrame, delay_ms: int, window_ms: int) -> DataFrame:
+    """Rows with their window, the bounded watermark before them, and ``_dropped`` if it had passed the window."""
+    traced = lateness.prior_max(rows, "seq", "event_ms", "_prior")
+    w = assign_tumbling(traced, "event_ms", window_ms).withColumn("watermark_before", lateness.bounded_watermark("_prior", delay_ms))
+    return w.withColumn("_dropped", F.col("watermark_before").isNotNull() & (F.col("window_end") - 1 <= F.col("watermark_before")))
+
+
 def concat_windows(rows: DataFrame, delay_ms: int, window_ms: int) -> tuple[DataFrame, DataFrame]:
     """Payloads concatenated per key and window in arrival order, after dropping rows the
     bounded watermark has passed; returns (windows, dropped rows)."""
-    traced = lateness.prior_max(rows, "seq", "event_ms", "_prior")
-    wm = lateness.bounded_watermark("_prior", delay_ms)
-    w = assign_tumbling(traced, "event_ms", window_ms).withColumn("watermark_before", wm)
-    dropped_if = F.col("watermark_before").isNotNull() & (F.col("window_end") - 1 <= F.col("watermark_before"))
-    w = w.withColumn("_dropped", dropped_if)
+    w = windowed(rows, delay_ms, window_ms)
     kept = w.where(~F.col("_dropped"))
     dropped = w.where(F.col("_dropped")).select("seq", "src_key", "payload", "event_ms", "window_start", "window_end", "watermark_before")
     windows = kept.groupBy("src_key", "window_start", "window_end").agg(
@@ -203,6 +206,21 @@ def watermark_concat_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/windows")
 
 
+def window_correction_log_job(spark: SparkSession, folder: str, delay_ms: int = 5100, window_ms: int = 15_000) -> DataFrame:
+    """Each key's window total when the window closes, and a corrected one for every row that comes after.
+
+    Only late rows are put in order; all others meet in partial sums.
+    """
+    rows = windowed(timed(spark, folder).withColumn("qty", F.col("qty").cast("bigint")), delay_ms, window_ms)
+    window = ["src_key", "window_start", "window_end"]
+    closed = rows.where(~F.col("_dropped")).groupBy(*window).agg(F.sum("qty").alias("qty_sum"), F.count(F.lit(1)).alias("rows"))
+    so_far = Window.partitionBy(*window).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    late = rows.where("_dropped").select(*window, F.col("seq").alias("late_seq"), F.sum("qty").over(so_far).alias("more"), F.row_number().over(Window.partitionBy(*window).orderBy("seq")).alias("version"))
+    both = F.when(F.col("qty_sum").isNotNull() | F.col("more").isNotNull(), F.coalesce("qty_sum", F.lit(0)) + F.coalesce("more", F.lit(0)))
+    corrected = late.join(closed, window, "left").select(*window, "version", both.alias("qty_sum"), (F.coalesce("rows", F.lit(0)) + F.col("version")).alias("rows"), "late_seq")
+    return closed.select(*window, F.lit(0).alias("version"), "qty_sum", "rows", F.lit(None).cast("bigint").alias("late_seq")).union(corrected)
+
+
 # --- user callbacks ----------------------------------------------------------
 
 def window_reduce(spark: SparkSession, folder: str, window_ms: int = 15_000) -> DataFrame:
