@@ -6,8 +6,10 @@ replaced.  All seeds of the test items and of the corpus meet in an equality joi
 around each hit the tokens are then compared on the same alignment, and a pair
 counts if enough of them agree.
 
-An item too short for a mask has one seed, the hash of all its tokens, and only a
-copy of the whole item counts.
+An item barely longer than the masks would escape them if its first or last words were
+replaced.  Its tokens are dealt to one class more than may be replaced, so that one
+class stays whole, and each class is a seed.  An item too short for a mask has one seed,
+the hash of all its tokens, and only a copy of the whole item counts.
 
 Tokens are lower-cased words without punctuation.  In scripts that put no spaces
 between words, each character is a token, and two of them weigh as much as a word.
@@ -15,6 +17,7 @@ between words, each character is a token, and two of them weigh as much as a wor
 
 from __future__ import annotations
 
+import math
 import re
 import string
 from collections.abc import Iterator
@@ -24,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddyline.llm.frames import arrow_map, saved, table
+from eddyline.llm.frames import arrow_map, fresh, saved, table
 from eddyline.llm.words import Words, blocks, mix, powers, split_words
 
 MASKS = ("1110100111", "1101011011", "1011101101")
@@ -90,6 +93,23 @@ def short_seeds(words: Words, lengths: list[int]) -> list[tuple[np.ndarray, np.n
     return out
 
 
+def class_seeds(words: Words, lengths: list[int], agree: float = AGREE) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each of ``lengths``, the first word and hashes of every run of so many words within one text.
+
+    Each hash covers every k-th word, where k is one more than the words that may differ.
+    """
+    out, owner = [], words.owner()
+    for size in lengths:
+        n, classes = max(0, len(words.hashes) - size + 1), size - math.ceil(agree * size) + 1
+        at = np.flatnonzero(owner[:n] == owner[size - 1:])
+        for k in range(classes):
+            sums = np.full(n, (size << 8) + k, np.uint64)
+            for i in range(k, size, classes):
+                sums += words.hashes[i:i + n] * powers(0xC2B2AE3D27D4EB4F, OVERLAP + 1)[i + 1]
+            out.append((at, mix(sums[at]).astype(np.int64)))
+    return out
+
+
 def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The seeds of each test item; its first row also carries its tokens.
 
@@ -103,7 +123,7 @@ def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             short = size if size < len(MASKS[0]) else 0
             weight = tokens_a_word(t, size)
             kept = [w.hashes.astype(np.int32)]
-            for at, h in short_seeds(w, [short]) if short else seeds(w):
+            for at, h in short_seeds(w, [short]) if short else [*seeds(w), *class_seeds(w, [size] if size < OVERLAP else [])]:
                 n = len(at)
                 if n:
                     kept = kept[:1] + [[]] * (n - len(kept[:1]))
@@ -125,8 +145,9 @@ def _filter(test: DataFrame) -> np.ndarray:
 def _regions(known: np.ndarray, reach: int, lengths: list[int]):
     """Runs of words around possible hits, with the seeds that lie in them.
 
-    ``lengths`` are those of the short items.
+    ``lengths`` are those of the items that are too short for the masks, or barely longer.
     """
+    short, barely = [n for n in lengths if n < len(MASKS[0])], [n for n in lengths if n >= len(MASKS[0])]
     shift = np.uint64(64 - FILTER_BITS)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +156,7 @@ def _regions(known: np.ndarray, reach: int, lengths: list[int]):
             ids, start = batch.column(0).to_pylist(), 0
             for block in blocks(((t or "").encode() for t in batch.column(1).to_pylist())):
                 words = tokens(t.decode() for t in block)
-                found = [(at[hit], h[hit]) for at, h in [*seeds(words), *short_seeds(words, lengths)] for hit in [seen[h.view(np.uint64) >> shift]]]
+                found = [(at[hit], h[hit]) for at, h in [*seeds(words), *short_seeds(words, short), *class_seeds(words, barely)] for hit in [seen[h.view(np.uint64) >> shift]]]
                 at, h = (np.concatenate(x) for x in zip(*found))
                 order = np.argsort(at, kind="stable")
                 at, h = at[order], h[order]
@@ -191,7 +212,8 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, overlap: int = OVERLAP, agre
     give no further rows.
     """
     test = saved(arrow_map(benchmark.select("item_id", "text").distinct(), _items, "item_id long, item_at int, seed long, item_tokens array<int>, short int, weight int"), "test-seeds")
-    lengths = [r.short for r in test.where("short > 0").select("short").distinct().collect()]
+    sizes = test.select(F.size("item_tokens").alias("n")).where(F.col("n").between(1, OVERLAP - 1)).distinct()
+    lengths = [r.n for r in sizes.collect()]
     regions = saved(arrow_map(docs.select("doc_id", "text"), _regions(_filter(test), 2 * overlap, lengths), _HITS), "seed-hits")
     region = F.xxhash64("doc_id", "at", "tokens").alias("region")
     hits = regions.select(region, F.explode(F.arrays_zip("seed", "place")).alias("hit")).select("region", "hit.*")
@@ -214,6 +236,12 @@ def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The rows of ``docs`` that share no passage with ``benchmark``."""
-    found = overlaps(docs, table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    """The rows of ``docs`` that share no passage with ``benchmark``.
+
+    Rows are told apart by a number of their own, written once with them, so that rows
+    without an id or with the same id count as any others.
+    """
+    number, found = fresh(docs, "row_number", "found_row")
+    rows = saved(docs.withColumn(number, F.monotonically_increasing_id()), "numbered-documents")
+    hits = overlaps(rows.select(F.col(number).alias("doc_id"), "text"), table(spark, folder, "benchmark")).select(F.col("doc_id").alias(found)).distinct()
+    return rows.join(hits, rows[number] == hits[found], "left_anti").drop(number)

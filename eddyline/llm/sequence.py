@@ -86,8 +86,15 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def lexicon(counts: DataFrame) -> Lexicon:
-    """Gather totals, class sizes and a fixed number of the most frequent words."""
-    top = counts.orderBy(F.desc("n"), "word").limit(SENT_WORDS).toPandas()
+    """Gather totals, class sizes and the most frequent words, ``SENT_WORDS`` at most.
+
+    How many words have each frequency tells the least one to keep, so that tasks send
+    only words that stay.
+    """
+    sizes = counts.groupBy("n").agg(F.count("*").alias("words")).toPandas().sort_values("n", ascending=False)
+    held = sizes[sizes.words.cumsum() <= SENT_WORDS]
+    top = counts.where(F.col("n") >= int(held.n.min())).toPandas() if len(held) else counts.limit(0).toPandas()
+    top = top.sort_values(["n", "word"], ascending=[False, True])
     words, n = top.word.to_numpy(np.int64).view(np.uint64), top.n.to_numpy(np.int64)
     own = np.sort(words[:OWN_CLASSES])
     shared = F.shiftrightunsigned("word", 64 - SHARED_CLASSES.bit_length() + 1)
