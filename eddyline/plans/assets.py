@@ -36,36 +36,22 @@ def asset_cells(spark: SparkSession, folder: str) -> DataFrame:
     return cellops.merge_cells(writes)
 
 
-def upsert_assets(spark: SparkSession, folder: str, cell_table: str, quarantine_to: str | None = None) -> str:
-    """Merge the asset writes into the cell table at ``cell_table``; returns the new version's path.
+def cell_table(spark: SparkSession, path: str) -> ChunkTable:
+    """The lasting table of cells at ``path``, one chunk for each qualifier."""
+    return ChunkTable(spark, path, "row_key string, family string, qualifier string, value string, seq bigint", "qualifier")
 
-    Each merge writes a new version folder (``v=<n>``) from the previous one plus
-    the writes, so a failed run leaves the last version intact and a rerun of the
-    same writes gives the same cells.
-    """
-    from pyspark.sql.utils import AnalysisException
-
-    writes = cellops.cells_from_columns(asset_writes(spark, folder, quarantine_to), "row_key", FAMILY, QUALIFIERS, "seq")
-    try:
-        versions = spark.read.parquet(cell_table).select(F.max("v")).first()[0]
-    except AnalysisException:
-        versions = None
-    current = None
-    if versions is not None:
-        current = spark.read.parquet(f"{cell_table}/v={versions}")
-    nxt = 0 if versions is None else versions + 1
-    sinks.write_table(cellops.merge_cells(writes, current), f"{cell_table}/v={nxt}")
-    return f"{cell_table}/v={nxt}"
-
-
-def asset_cell_upsert_job(spark: SparkSession, folder: str, cell_table: str | None = None) -> DataFrame:
+
+def asset_cell_upsert_job(spark: SparkSession, folder: str, cells_at: str | None = None) -> DataFrame:
     """Upsert the asset writes into a cell table (rejected lines quarantined); returns the cells.
 
-    Runs that name the same ``cell_table`` build on one another; without it a new table starts.
+    Runs that name the same table in ``cells_at`` build on one another; without it a new
+    one starts.  A run that dies leaves the cells as they were.
     """
     out = run_folder(spark, "asset_cell_upsert")
-    path = upsert_assets(spark, folder, cell_table or f"{out}/cells", quarantine_to=f"{out}/quarantine")
-    return spark.read.parquet(path).select(*cellops.CELL_KEY, "value", "seq")
+    writes = cellops.cells_from_columns(asset_writes(spark, folder, f"{out}/quarantine"), "row_key", FAMILY, QUALIFIERS, "seq")
+    cells = cell_table(spark, cells_at or f"{out}/cells")
+    cells.replace(cellops.merge_cells(writes, cells.read()))
+    return cells.read()
 
 
 def merge_day(spark: SparkSession, moves: DataFrame, day_start: int, out: str) -> DataFrame:
@@ -78,7 +64,7 @@ def merge_day(spark: SparkSession, moves: DataFrame, day_start: int, out: str) -
     day = F.lit(day_start).cast("bigint").alias("day_start")
     ChunkTable(spark, f"{out}/quarantine", "day_start bigint, seq bigint, row_key string, line string, reject_reason string", "day_start").replace(
         rejected.select(day, "seq", "row_key", "line", "reject_reason"))
-    cells = ChunkTable(spark, f"{out}/cells", "row_key string, family string, qualifier string, value string, seq bigint", "qualifier")
+    cells = cell_table(spark, f"{out}/cells")
     reports = ChunkTable(spark, f"{out}/reports", "day_start bigint, qualifier string, inserted bigint, changed bigint, unchanged bigint, stored bigint", "day_start")
     current = cells.read()
     written = cellops.merge_cells(cellops.cells_from_columns(accepted, "row_key", FAMILY, QUALIFIERS, "seq"))

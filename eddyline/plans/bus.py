@@ -20,11 +20,10 @@ from eddyline.operators import ordered, parse
 from eddyline.operators.windows import assign_tumbling
 from eddyline.plans.common import BUS_ORDER, KEY_CHUNK_MS, table
 from eddyline.session import checkpoint_root, prepare, run_folder
-from eddyline.sources.tables import FILES_PER_BATCH, read_table_stream
+from eddyline.sources.tables import FILES_PER_BATCH, RECORD_ID, read_table_stream
 
 WORD_TOPIC = "wc-envelopes"
 TALLY_TOPIC = "tally-envelopes"
-RECORD_ID = ["topic", "kpartition", "koffset"]
 # What a running tally keeps of the records so far.
 TOTALS = {"total": ("sum", "amount", True), "first_tag": ("first", "tag", True)}
 

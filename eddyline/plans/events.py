@@ -261,6 +261,3 @@ def window_process(spark: SparkSession, folder: str, window_ms: int = MINUTE) ->
     schema = ("src_key string, window_start bigint, window_end bigint, rows bigint, "
               "distinct_payloads bigint, median_qty double, label string")
     return run_window_process(rows, ["src_key", "window_start", "window_end"], describe_windows, schema, batched=True, order=["seq"])
-
-
-__all__ = [name for name in dir() if not name.startswith("_")] + ["window_label"]

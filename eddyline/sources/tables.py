@@ -72,6 +72,9 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+# What tells one bus record from another; redelivered copies repeat it.
+RECORD_ID = ["topic", "kpartition", "koffset"]
+
 # Files that one micro-batch takes, so that a long backlog is read in steps of bounded size.
 FILES_PER_BATCH = 200
 

@@ -16,37 +16,37 @@ def ts(ms):
 
 
 def test_sessions_merge_at_exactly_the_gap(spark):
-    rows = [("a", 1, 1), ("b", 1, 1), ("b", 3, 1), ("b", 5, 1), ("c", 6, 1), ("a", 10, 1), ("c", 11, 1)]
+    rows = [("p", 20, 5), ("q", 21, 2), ("q", 24, 4), ("q", 26, 1), ("p", 31, 3), ("r", 40, 1), ("r", 44, 6)]
     df = spark.createDataFrame([(k, ms, n, i) for i, (k, ms, n) in enumerate(rows)], "src_key string, event_ms long, qty int, seq long")
     got = {(r.src_key, r.session_start, r.session_end, r.qty_sum) for r in event_sessions(df, 3, chunk_ms=4).collect()}
-    assert got == {("a", 1, 4, 1), ("a", 10, 13, 1), ("b", 1, 8, 3), ("c", 6, 9, 1), ("c", 11, 14, 1)}
+    assert got == {("p", 20, 23, 5), ("p", 31, 34, 3), ("q", 21, 29, 7), ("r", 40, 43, 1), ("r", 44, 47, 6)}
     edge = spark.createDataFrame([("k", 1, 1, 0), ("k", 4, 1, 1), ("k", 8, 1, 2)], "src_key string, event_ms long, qty int, seq long")
     got = sorted((r.session_start, r.session_end, r.rows) for r in event_sessions(edge, 3, chunk_ms=2).collect())
     assert got == [(1, 7, 2), (8, 11, 1)]
 
 
 def test_bounded_watermark_concat_and_drop_rule(spark):
-    base = 1_000_000_000_000
-    rows = [("a", "1", 50000), ("a", "2", 54000), ("a", "3", 79900), ("a", "4", 115000), ("b", "5", 100000), ("b", "6", 108000)]
-    df = spark.createDataFrame([(i + 1, k, p, base + t) for i, (k, p, t) in enumerate(rows)],
-                               "seq long, src_key string, payload string, event_ms long")
-    windows, dropped = concat_windows(df, 5100, 15000)
-    assert sorted(r.rendered for r in windows.collect()) == ["a:12", "a:3", "a:4", "b:56"]
-    assert dropped.count() == 0
-    windows, dropped = concat_windows(df, 5000, 15000)
-    assert sorted(r.payload for r in dropped.collect()) == ["5", "6"]
+    """A window takes rows until the watermark reaches its last millisecond."""
+    base = 1_200_000_000_000
+    rows = [("x", "p", 1000), ("x", "q", 20_098), ("y", "r", 3000), ("x", "s", 20_099), ("y", "t", 4000)]
+    df = spark.createDataFrame([(i, k, p, base + t) for i, (k, p, t) in enumerate(rows)], "seq long, src_key string, payload string, event_ms long")
+    windows, dropped = concat_windows(df, 5100, 15_000)
+    assert sorted(r.rendered for r in windows.collect()) == ["x:p", "x:qs", "y:r"]
+    assert [r.payload for r in dropped.collect()] == ["t"]
+    windows, dropped = concat_windows(df, 5101, 15_000)
+    assert sorted(r.rendered for r in windows.collect()) == ["x:p", "x:qs", "y:rt"] and dropped.count() == 0
 
 
 def test_word_time_windows(spark):
-    lines = spark.createDataFrame([(i, f"wren {t}") for i, t in enumerate([1576581020000, 1576581220000, 1576581420000])],
+    lines = spark.createDataFrame([(i, f"wren {t}") for i, t in enumerate([1740819600000, 1740819635000, 1740819690000])],
                                   "line_no long, line string")
     parsed = parse.parse_word_time(lines)
     assert assign_tumbling(parsed, "event_ms", 1000).groupBy("window_start").count().count() == 3
     sliding = assign_sliding(parsed, "event_ms", 10000, 5000)
     assert sliding.count() == 6
-    assert {r.window_start for r in sliding.collect()} == {t - d for t in [1576581020000, 1576581220000, 1576581420000] for d in (0, 5000)}
+    assert {r.window_start for r in sliding.collect()} == {t - d for t in [1740819600000, 1740819635000, 1740819690000] for d in (0, 5000)}
     daily = assign_tumbling(parsed, "event_ms", 86_400_000, -8 * 3_600_000).groupBy("window_start").count().collect()
-    assert [(r.window_start, r["count"]) for r in daily] == [(1576512000000, 3)]
+    assert [(r.window_start, r["count"]) for r in daily] == [(1740758400000, 3)]
 
 
 def test_countdown_loop_equals_closed_form(spark):

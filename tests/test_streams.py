@@ -109,6 +109,7 @@ def test_word_fanout_over_restarts_equals_batch(spark, sf001, scratch):
     want = busjobs.message_word_fanout_job(spark, sf001)
     for name, branch in got.items():
         assert rows(branch) == rows(want.where(F.col("branch") == name))
+    assert jobs.message_word_fanout(spark, sf001).exceptAll(want).count() == 0
 
 
 def test_long_loops_end_by_themselves(spark):
