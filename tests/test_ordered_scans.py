@@ -1,8 +1,12 @@
-"""Chunked ordered scans and the sequential trigger scan against direct computations."""
+"""Chunked ordered scans and the trigger scan against direct computations."""
 
 import random
+from collections import Counter
 
 import pandas as pd
+import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -65,21 +69,44 @@ def _brute_trigger(pdf, threshold, horizon):
     return out
 
 
-def test_trigger_scan_matches_brute_force(spark):
+@pytest.mark.parametrize("chunks", [1, 7, 60])
+def test_trigger_scan_matches_brute_force(spark, chunks):
     rng = random.Random(11)
     rows, dist = [], {}
     for i in range(1500):
-        k = rng.choice(["x", "y", "z"])
+        k = rng.choice(["x", "y", "z", "z", "z", "z"])  # one key goes over most chunks
         dist[k] = dist.get(k, 0.0) + rng.choice([0.0, 5.5, 20.0, 49.0, 50.0, 51.0])
         ms = i * 700 - (rng.randint(0, 15000) if rng.random() < 0.1 else 0)
         rows.append((k, i, dist[k], ms, rng.randint(0, 9)))
     df = spark.createDataFrame(rows, "k string, seq long, d double, ms long, sp int").repartition(4)
     scan = triggers.delta_trigger_scan(df, key="k", order=["seq"], metric="d", threshold=50.0, ids=["seq"],
-                                       time="ms", horizon_ms=10000, pick="sp", carry=["seq"])
+                                       time="ms", horizon_ms=10000, pick="sp", carry=["seq"], num_partitions=chunks)
     got = {r.seq: (r.fires, r.best_seq) for r in scan.collect()}
     assert got == _brute_trigger(pd.DataFrame(rows, columns=["k", "seq", "d", "ms", "sp"]), 50.0, 10000)
 
 
+def test_large_key_is_scanned_by_many_tasks(spark):
+    """Metrics that go up and down, falls as triggers, and nine tenths of the rows under one key."""
+    rng = random.Random(5)
+    rows = [("hot" if rng.random() < 0.9 else f"k{i % 9}", i, rng.randint(0, 120), i * 40) for i in range(4000)]
+    df = spark.createDataFrame(rows, "k string, seq long, v long, ms long").repartition(3)
+    scan = triggers.delta_trigger_scan(df, key="k", order=["seq"], metric="v", threshold=50, direction="fall", ids=["seq"],
+                                       time="ms", horizon_ms=10000, pick="v", carry=["seq"], num_partitions=20)
+    placed = scan.withColumn("task", F.spark_partition_id()).collect()
+    want = _brute_trigger(pd.DataFrame([(k, i, -v, ms, v) for k, i, v, ms in rows], columns=["k", "seq", "d", "ms", "sp"]), 50, 10000)
+    assert {r.seq: (r.fires, r.best_seq) for r in placed} == want
+    assert max(Counter(r.task for r in placed).values()) < 600
+
+
+@given(st.lists(st.integers(-9, 9), max_size=40), st.integers(-12, 12), st.integers(0, 5))
+def test_anchor_steps_match_a_walk(values, anchor, threshold):
+    steps = triggers.anchor_steps(values, threshold)
+    left = anchor
+    for v in values:
+        left = v if v - left > threshold else left
+    assert triggers.anchor_after(steps, anchor, threshold) == left
+
+
 def test_window_callback_sees_whole_groups_in_order(spark):
     rows = _random_rows(3000, ["a", "b", "c"], 5)
     df = spark.createDataFrame(rows, "k string, seq long, ms long, v long").repartition(6)
