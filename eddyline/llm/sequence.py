@@ -6,7 +6,9 @@ hidden Markov model times that of each word within its class, which comes from w
 counts over all training texts with one unseen word for each shared class.
 
 Training counts expected transitions and emissions in every task (Baum-Welch) over
-all training texts in stretches of at most 64 tokens, and sums them over the tasks.
+all training texts, and sums them over the tasks, round after round until the likelihood
+hardly grows.  Long texts are read in stretches that overlap, so that all of them advance
+together; a state depends little on tokens further away than the overlap.
 Scoring runs the scaled forward recursion over each whole text, which gives its exact
 likelihood under the model.
 
@@ -30,8 +32,9 @@ STATES = 8
 OWN_CLASSES = 2048
 SHARED_CLASSES = 2048
 SENT_WORDS = 1 << 18
-STRETCH = 64
-ROUNDS = 3
+STRETCH = 96
+RUN_UP = 16
+LEAST_GAIN = 0.01
 BLOCK = 1 << 20
 END = np.uint64(0x5851F42D4C957F2D)
 
@@ -48,7 +51,7 @@ class Lexicon(NamedTuple):
 
 
 class Chain(NamedTuple):
-    """Start (of a text, of a later stretch), transition and emission probabilities."""
+    """Start (of a text, anywhere within one), transition and emission probabilities."""
 
     start: np.ndarray
     move: np.ndarray
@@ -128,73 +131,83 @@ def classes(words: np.ndarray, lex: Lexicon) -> np.ndarray:
 def first_chain(lex: Lexicon, states: int = STATES) -> Chain:
     """A start near the class frequencies, different for each state by fixed pseudo-random factors.
 
-    States begin by mostly staying as they are, which lets them settle on the topics
+    States begin by nearly always staying as they are, which lets them settle on the topics
     or languages of whole passages within few rounds.
     """
     draw = np.random.default_rng(7)
-    emit = lex.class_size * draw.uniform(0.5, 1.5, (states, len(lex.class_size)))
-    move = draw.uniform(0.5, 1.5, (states, states)) + 20 * np.eye(states)
+    emit = lex.class_size * (draw.exponential(1, (states, len(lex.class_size))) + 0.05)
+    move = draw.uniform(0.5, 1.5, (states, states)) + 100 * np.eye(states)
     return Chain(np.full((2, states), 1 / states), move / move.sum(1, keepdims=True), emit / emit.sum(1, keepdims=True))
 
 
-def expected(words: Words, of: np.ndarray, chain: Chain) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected starts, transitions and emissions over the texts' stretches."""
+def expected(words: Words, of: np.ndarray, chain: Chain, stretch: int = STRETCH, run_up: int = RUN_UP) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """Expected starts, transitions and emissions over the texts, and their log10 likelihood.
+
+    Stretches advance together.  Each is read with ``run_up`` tokens before and after it,
+    which carry the state over its ends and count for the stretches next to it.
+    """
     length = np.diff(words.first)
-    parts = -(-length // STRETCH)
+    parts = -(-length // stretch)
     text = np.repeat(np.arange(len(length)), parts)
-    later = np.arange(len(text)) - np.repeat(np.cumsum(parts) - parts, parts)
-    begin = words.first[text] + STRETCH * later
-    size = np.minimum(STRETCH, words.first[text + 1] - begin)
-    step = np.arange(STRETCH)[:, None]
+    own = stretch * (np.arange(len(text)) - np.repeat(np.cumsum(parts) - parts, parts))
+    begin = np.maximum(own - run_up, 0)
+    size = np.minimum(own + stretch + run_up, length[text]) - begin
+    steps = int(size.max(initial=0))
+    step = np.arange(steps)[:, None]
     real = step < size
-    seen = np.where(real, of[np.minimum(begin + step, len(of) - 1)], chain.emit.shape[1])
+    counted = real & (step >= own - begin) & (step < own - begin + stretch)
+    seen = np.where(real, of[np.minimum(words.first[text] + begin + step, len(of) - 1)], chain.emit.shape[1])
     likely = np.vstack([chain.emit.T, np.ones(len(chain.move))])[seen]  # step, stretch, state; 1 after the end
     ahead = np.empty_like(likely)
-    now = chain.start[(later > 0).astype(int)] * likely[0]
     scale = np.empty(likely.shape[:2])
-    for t in range(STRETCH):
-        now = now if t == 0 else (ahead[t - 1] @ chain.move) * likely[t]
+    for t in range(steps):
+        now = (chain.start[(begin > 0).astype(int)] if t == 0 else ahead[t - 1] @ chain.move) * likely[t]
         scale[t] = now.sum(1)
         ahead[t] = now / scale[t][:, None]
-    back = np.ones_like(now)
+    back = np.ones((len(text), len(chain.move)))
     move = np.zeros_like(chain.move)
     share = np.empty_like(likely)
-    for t in range(STRETCH - 1, -1, -1):
+    for t in range(steps - 1, -1, -1):
         share[t] = ahead[t] * back
         if t:
             came = likely[t] * back / scale[t][:, None]
-            move += (ahead[t - 1] * real[t][:, None]).T @ came
+            move += (ahead[t - 1] * counted[t][:, None]).T @ came
             back = came @ chain.move.T
-    start = np.stack([share[0][later == 0].sum(0), share[0][later > 0].sum(0)])
-    flat, weight = seen[real], share[real]
-    emit = np.stack([np.bincount(flat, weight[:, k], minlength=chain.emit.shape[1]) for k in range(len(chain.move))])
-    return start, move * chain.move, emit
+    cells = seen[counted][:, None] * len(chain.move) + np.arange(len(chain.move))
+    emit = np.bincount(cells.ravel(), share[counted].ravel(), minlength=chain.emit.size).reshape(chain.emit.shape[::-1]).T
+    first = share[0][own == 0].sum(0) if steps else np.zeros(len(chain.move))
+    return np.stack([first, emit.sum(1)]), move * chain.move, emit, float(np.log10(scale[counted]).sum())
 
 
-def train(docs: DataFrame, lex: Lexicon, text: str = "text", rounds: int = ROUNDS) -> Chain:
-    """Baum-Welch over all texts: each round sums the tasks' expected counts."""
-    chain = first_chain(lex)
+def train(docs: DataFrame, lex: Lexicon, text: str = "text", least_gain: float = LEAST_GAIN) -> Chain:
+    """Baum-Welch over all texts: each round sums the tasks' expected counts.
+
+    Ends when a round's log10 likelihood is less than ``least_gain`` a token above the last one's.
+    """
+    chain, before = first_chain(lex), -np.inf
     n = len(chain.move)
-    for _ in range(rounds):
+    while True:
 
         def gather(batches: Iterator[pa.RecordBatch], chain: Chain = chain) -> Iterator[pa.RecordBatch]:
             total = None
             for batch in batches:
                 for block in blocks((t or b"" for t in batch.column(0).cast(pa.binary()).to_pylist()), BLOCK):
                     words = tokens(block)
-                    got = np.concatenate([x.ravel() for x in expected(words, classes(words.hashes, lex), chain)])
+                    got = np.concatenate([np.ravel(x) for x in expected(words, classes(words.hashes, lex), chain)])
                     total = got if total is None else total + got
             if total is not None:
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["cell", "n"])
 
         rows = arrow_map(docs.select(text), gather, "cell long, n double").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-        total = np.zeros(2 * n + n * n + chain.emit.size)
+        total = np.zeros(2 * n + n * n + chain.emit.size + 1)
         total[rows.cell] = rows.n
-        start, move, emit = np.split(total, [2 * n, 2 * n + n * n])
+        start, move, emit, likely = np.split(total, np.cumsum([2 * n, n * n, chain.emit.size]))
         # Every class keeps a small share of each state, so that no text is impossible.
         start, move, emit = start.reshape(2, n) + 0.1, move.reshape(n, n) + 0.1, emit.reshape(n, -1) + 0.01
         chain = Chain(*(x / x.sum(1, keepdims=True) for x in (start, move, emit)))
-    return chain
+        if likely[0] - before < least_gain * max(lex.tokens, 1):
+            return chain
+        before = likely[0]
 
 
 def likelihood(of: np.ndarray, first: np.ndarray, chain: Chain) -> np.ndarray:
