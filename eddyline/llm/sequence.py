@@ -140,13 +140,13 @@ def first_chain(lex: Lexicon, states: int = STATES) -> Chain:
     return Chain(np.full((2, states), 1 / states), move / move.sum(1, keepdims=True), emit / emit.sum(1, keepdims=True))
 
 
-def expected(words: Words, of: np.ndarray, chain: Chain, stretch: int = STRETCH, run_up: int = RUN_UP) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+def expected(of: np.ndarray, first: np.ndarray, chain: Chain, stretch: int = STRETCH, run_up: int = RUN_UP) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
     """Expected starts, transitions and emissions over the texts, and their log10 likelihood.
 
     Stretches advance together.  Each is read with ``run_up`` tokens before and after it,
     which carry the state over its ends and count for the stretches next to it.
     """
-    length = np.diff(words.first)
+    length = np.diff(first)
     parts = -(-length // stretch)
     text = np.repeat(np.arange(len(length)), parts)
     own = stretch * (np.arange(len(text)) - np.repeat(np.cumsum(parts) - parts, parts))
@@ -156,7 +156,7 @@ def expected(words: Words, of: np.ndarray, chain: Chain, stretch: int = STRETCH,
     step = np.arange(steps)[:, None]
     real = step < size
     counted = real & (step >= own - begin) & (step < own - begin + stretch)
-    seen = np.where(real, of[np.minimum(words.first[text] + begin + step, len(of) - 1)], chain.emit.shape[1])
+    seen = np.where(real, of[np.minimum(first[text] + begin + step, len(of) - 1)], chain.emit.shape[1])
     likely = np.vstack([chain.emit.T, np.ones(len(chain.move))])[seen]  # step, stretch, state; 1 after the end
     ahead = np.empty_like(likely)
     scale = np.empty(likely.shape[:2])
@@ -175,15 +175,31 @@ def expected(words: Words, of: np.ndarray, chain: Chain, stretch: int = STRETCH,
             back = came @ chain.move.T
     cells = seen[counted][:, None] * len(chain.move) + np.arange(len(chain.move))
     emit = np.bincount(cells.ravel(), share[counted].ravel(), minlength=chain.emit.size).reshape(chain.emit.shape[::-1]).T
-    first = share[0][own == 0].sum(0) if steps else np.zeros(len(chain.move))
-    return np.stack([first, emit.sum(1)]), move * chain.move, emit, float(np.log10(scale[counted]).sum())
+    start = share[0][own == 0].sum(0) if steps else np.zeros(len(chain.move))
+    return np.stack([start, emit.sum(1)]), move * chain.move, emit, float(np.log10(scale[counted]).sum())
+
+
+def class_texts(docs: DataFrame, lex: Lexicon, text: str = "text") -> DataFrame:
+    """``classes``: the word classes of each text, as 16-bit numbers in a row."""
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks((t or b"" for t in batch.column(0).cast(pa.binary()).to_pylist()), BLOCK):
+                words = tokens(block)
+                of = classes(words.hashes, lex).astype(np.int16)
+                ends = [None, pa.py_buffer((2 * words.first).astype(np.int64)), pa.py_buffer(of)]
+                yield pa.RecordBatch.from_arrays([pa.Array.from_buffers(pa.large_binary(), len(block), ends).cast(pa.binary())], ["classes"])
+
+    return arrow_map(docs.select(text), look, "classes binary")
 
 
 def train(docs: DataFrame, lex: Lexicon, text: str = "text", least_gain: float = LEAST_GAIN) -> Chain:
     """Baum-Welch over all texts: each round sums the tasks' expected counts.
 
     Ends when a round's log10 likelihood is less than ``least_gain`` a token above the last one's.
+    Words are looked up once; the rounds read a table of their classes.
     """
+    texts = saved(class_texts(docs, lex, text), "word-classes")
     chain, before = first_chain(lex), -np.inf
     n = len(chain.move)
     while True:
@@ -191,14 +207,15 @@ def train(docs: DataFrame, lex: Lexicon, text: str = "text", least_gain: float =
         def gather(batches: Iterator[pa.RecordBatch], chain: Chain = chain) -> Iterator[pa.RecordBatch]:
             total = None
             for batch in batches:
-                for block in blocks((t or b"" for t in batch.column(0).cast(pa.binary()).to_pylist()), BLOCK):
-                    words = tokens(block)
-                    got = np.concatenate([np.ravel(x) for x in expected(words, classes(words.hashes, lex), chain)])
+                for block in blocks(iter(batch.column(0).to_pylist()), BLOCK // 4):
+                    of = np.frombuffer(b"".join(block), np.int16).astype(np.int64)
+                    first = np.cumsum([0, *map(len, block)]) // 2
+                    got = np.concatenate([np.ravel(x) for x in expected(of, first, chain)])
                     total = got if total is None else total + got
             if total is not None:
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["cell", "n"])
 
-        rows = arrow_map(docs.select(text), gather, "cell long, n double").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+        rows = arrow_map(texts, gather, "cell long, n double").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
         total = np.zeros(2 * n + n * n + chain.emit.size + 1)
         total[rows.cell] = rows.n
         start, move, emit, likely = np.split(total, np.cumsum([2 * n, n * n, chain.emit.size]))
