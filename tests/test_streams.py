@@ -128,3 +128,37 @@ def test_cells_last_between_runs(spark, sf001, scratch):
 
     once = rows(asset_cell_upsert_job(spark, sf001, f"{scratch}/cells"))
     assert rows(asset_cell_upsert_job(spark, sf001, f"{scratch}/cells")) == once
+
+
+def test_tables_kept_as_folders_are_streamed(spark, scratch):
+    from eddyline.sources.tables import read_table_stream
+
+    def taken():
+        stream = read_table_stream(spark, f"{scratch}/in", "grades")
+        jobs.run_until_drained(jobs._sink(stream, f"{scratch}/out", f"{scratch}/checkpoint").start())
+        return sorted(r.grade for r in spark.read.parquet(f"{scratch}/out").collect())
+
+    grades = spark.range(6).select(F.lit("n").alias("name"), F.col("id").cast("int").alias("grade"), F.timestamp_millis("id").alias("arrival_ts"))
+    grades.where("grade < 3").repartition(2).write.parquet(f"{scratch}/in/grades.parquet")
+    grades.write.parquet(f"{scratch}/in/salaries.parquet")  # another table
+    assert taken() == [0, 1, 2]
+    grades.where("grade = 3").write.mode("append").parquet(f"{scratch}/in/grades.parquet")
+    grades.where("grade > 3").write.parquet(f"{scratch}/in/grades-2.parquet")
+    assert taken() == [0, 1, 2, 3, 4, 5]
+
+
+@pytest.fixture()
+def bus_folder(spark, scratch):
+    """Made-up bus records in several part files: 40 words and their copies, 20 broken messages."""
+    body = F.format_string('{"jsonString": "{\\"word\\": \\"w%d\\", \\"count\\": 2}"}', "id")
+    records = spark.range(60).select(
+        F.lit(busjobs.WORD_TOPIC).alias("topic"), F.lit(0).alias("kpartition"), F.col("id").alias("koffset"),
+        F.timestamp_millis(F.lit(1_700_000_000_000) + F.col("id")).alias("broker_ts"), F.lit("k").alias("msg_key"),
+        F.when(F.col("id") < 40, body).otherwise("broken").alias("value"),
+    )
+    records.union(records.where("koffset < 40")).repartition(3).write.parquet(f"{scratch}/bus_messages.parquet")
+    return scratch
+
+
+def test_landing_takes_all_part_files(spark, bus_folder):
+    assert sorted(r.koffset for r in busjobs.bus_landing_dedup(spark, bus_folder).collect()) == list(range(60))
