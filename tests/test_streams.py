@@ -162,3 +162,8 @@ def bus_folder(spark, scratch):
 
 def test_landing_takes_all_part_files(spark, bus_folder):
     assert sorted(r.koffset for r in busjobs.bus_landing_dedup(spark, bus_folder).collect()) == list(range(60))
+
+
+def test_dead_letters_come_from_all_part_files(spark, bus_folder):
+    letters = busjobs.dead_letter_publish_job(spark, bus_folder).collect()
+    assert sorted((r.source_koffset, r.value) for r in letters) == [(i, "broken") for i in range(40, 60)]
