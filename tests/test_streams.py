@@ -167,3 +167,19 @@ def test_landing_takes_all_part_files(spark, bus_folder):
 def test_dead_letters_come_from_all_part_files(spark, bus_folder):
     letters = busjobs.dead_letter_publish_job(spark, bus_folder).collect()
     assert sorted((r.source_koffset, r.value) for r in letters) == [(i, "broken") for i in range(40, 60)]
+
+
+@pytest.fixture()
+def lines_folder(spark, scratch):
+    """Made-up chatter lines in several part files, all of one second."""
+    lines = spark.range(30).select(
+        F.lit("chatter").alias("feed"), F.lit("a.txt").alias("path"), (F.col("id") + 1).alias("line_no"), F.lit("x y x").alias("line"),
+        F.timestamp_millis(F.lit(1_700_000_000_000) + F.col("id")).alias("landed_ts"),
+    )
+    lines.repartition(3).write.parquet(f"{scratch}/landed_lines.parquet")
+    return scratch
+
+
+def test_words_are_counted_in_all_part_files(spark, lines_folder):
+    counts = jobs.stream_line_word_count(spark, lines_folder).collect()
+    assert sorted((r.word, r["count"]) for r in counts) == [("x", 60)] * 5 + [("y", 30)] * 5
