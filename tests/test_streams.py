@@ -183,3 +183,9 @@ def lines_folder(spark, scratch):
 def test_words_are_counted_in_all_part_files(spark, lines_folder):
     counts = jobs.stream_line_word_count(spark, lines_folder).collect()
     assert sorted((r.word, r["count"]) for r in counts) == [("x", 60)] * 5 + [("y", 30)] * 5
+
+
+def test_word_counts_are_rendered_from_all_part_files(spark, lines_folder):
+    from eddyline.plans.lines import line_sliding_word_count_job
+
+    assert sorted(r.rendered for r in line_sliding_word_count_job(spark, lines_folder).collect()) == ["x : 60"] * 5 + ["y : 30"] * 5
