@@ -169,6 +169,10 @@ def test_dead_letters_come_from_all_part_files(spark, bus_folder):
     assert sorted((r.source_koffset, r.value) for r in letters) == [(i, "broken") for i in range(40, 60)]
 
 
+def test_words_are_published_from_all_part_files(spark, bus_folder):
+    assert sorted((r.source_koffset, r.value) for r in busjobs.word_publish_job(spark, bus_folder).collect()) == [(i, f"w{i} : 2") for i in range(40)]
+
+
 @pytest.fixture()
 def lines_folder(spark, scratch):
     """Made-up chatter lines in several part files, all of one second."""
