@@ -10,6 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from eddyline.session import run_folder
 
 
 def _lines(files: DataFrame) -> DataFrame:
@@ -36,12 +39,16 @@ def read_landing_stream(spark: SparkSession, folder: str, glob: str = "*", max_f
 
 def backfill_folder(df: DataFrame, order: str, files: int, folder: str, name: str) -> list[str]:
     """Re-land a table as ``files`` Parquet files cut by ranges of ``order``, written one
-    after another so a file stream picks them up in order (e.g. to replay an arrival log)."""
+    after another so a file stream picks them up in order (e.g. to replay an arrival log).
+
+    The table is first cut in one parallel job, so that each file is written from its own rows only."""
     from eddyline.operators.ordered import range_chunk
 
     n = df.count()
     chunk = range_chunk(df, order, max(1, -(-n // max(1, files))))
-    staged = df.withColumn("_part", chunk)
+    cut = run_folder(df.sparkSession, "backfill")
+    df.withColumn("_part", chunk).repartition("_part").write.mode("append").partitionBy("_part").parquet(cut)
+    staged = df.sparkSession.read.schema(StructType([*df.schema.fields, StructField("_part", LongType())])).parquet(cut)
     parts = [r["_part"] for r in staged.select("_part").distinct().orderBy("_part").collect()]
     paths = []
     for p in parts:

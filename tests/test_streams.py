@@ -1,11 +1,13 @@
 """Streams against batch results, across micro-batches and restarts."""
 
 import os
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
 
 from eddyline.plans import bus as busjobs
+from eddyline.session import checkpoint_root
 from eddyline.sources.landing import backfill_folder, read_landing, read_landing_stream
 from eddyline.sources.tables import read_parquet_stream
 from eddyline.streaming import balances, jobs
@@ -71,6 +73,25 @@ def test_late_rows_are_reported(spark, scratch):
     assert all(r.window_start <= r.event_ms < r.window_end == r.window_start + 15000 for r in dropped)
 
 
+def test_a_replay_keeps_no_more_state_partitions_than_cores(spark, scratch):
+    # Made up: one event a second.
+    spark.range(30).select(
+        F.col("id").alias("seq"), F.lit("k").alias("src_key"), F.lit("").alias("payload"), F.lit(1).alias("qty"),
+        (F.col("id") * 1000).alias("event_ms"), F.lit(False).alias("marker"), F.timestamp_seconds("id").alias("arrival_ts"),
+    ).write.parquet(f"{scratch}/timed_events.parquet")
+    replays = pathlib.Path(checkpoint_root(spark).removeprefix("file:"), "eddyline", "stream_late_rows_dropped")
+    before = set(replays.glob("*"))
+    partitions, cores = spark.conf.get("spark.sql.shuffle.partitions"), spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.shuffle.partitions", str(cores + 5))
+    try:
+        jobs.stream_late_rows_dropped(spark, scratch, files=2)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(cores + 5)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    (replay,) = set(replays.glob("*")) - before
+    assert len([p for p in (replay / "checkpoint" / "state" / "0").iterdir() if p.name.isdigit()]) == cores
+
+
 def test_publishing_over_restarts_equals_batch(spark, sf001, scratch):
     records = spark.read.parquet(f"{sf001}/bus_messages.parquet")
     for late in (1, 0):
