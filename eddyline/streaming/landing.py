@@ -11,10 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eddyline.session import few_listing_tasks
 from eddyline.sinks.chunks import ChunkTable
-from eddyline.sources.tables import FILES_PER_BATCH
 from eddyline.streaming.jobs import run_until_drained
 
+# Text that one micro-batch takes.  Counting bytes, not files, keeps many small files from making many batches.
+BATCH_BYTES = 1 << 30
+
 
 def number_lines(lines: DataFrame) -> DataFrame:
     """``lines`` with ``line_no``, from 1 in each ``file``; ``start`` is the first byte of a line's range.
@@ -29,7 +32,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return placed.join(ranges, ["file", "start"]).withColumn("line_no", F.col("before") + F.col("within")).drop("place", "within", "before", "start")
 
 
-def ingest_lines(spark: SparkSession, folder: str, out: str, labels: Sequence[str] = (), files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def ingest_lines(spark: SparkSession, folder: str, out: str, labels: Sequence[str] = (), batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Take in the text files that ``folder`` has gained since the last run; returns all lines so far.
 
     The result has ``file``, ``line_no`` (from 1), ``line`` and one column for each of
@@ -41,11 +44,14 @@ def ingest_lines(spark: SparkSession, folder: str, out: str, labels: Sequence[st
     table = ChunkTable(spark, f"{out}/lines", f"batch bigint, file string, line_no bigint, line string{named}", "batch")
 
     def keep(batch: DataFrame, number: int) -> None:
+        batch.persist()  # lines are counted first, then numbered; their files are opened once
         rows = number_lines(batch).withColumn("batch", F.lit(number).cast("bigint"))
         table.replace(rows.select("batch", "file", "line_no", "line", *labels))
+        batch.unpersist()
 
-    reader = spark.readStream.format("text").schema(f"value string{named}").option("lineSep", "\n").option("maxFilesPerTrigger", files_per_batch)
-    lines = reader.load(folder).select(
-        F.regexp_replace("value", r"\r\z", "").alias("line"), *labels, F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
-    run_until_drained(lines.writeStream.foreachBatch(keep).option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
+    reader = spark.readStream.format("text").schema(f"value string{named}").option("lineSep", "\n").option("maxBytesPerTrigger", batch_bytes)
+    with few_listing_tasks(spark):
+        lines = reader.load(folder).select(
+            F.regexp_replace("value", r"\r\z", "").alias("line"), *labels, F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+        run_until_drained(lines.writeStream.foreachBatch(keep).option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
     return table.read().drop("batch")

@@ -25,3 +25,13 @@ def test_lines_of_large_and_odd_files_are_numbered_once(spark, scratch):
         lines = lines[:-1] if lines[-1] == "" else lines
         expected += [(name, i + 1, line.removesuffix("\r"), "f 1") for i, line in enumerate(lines)]
     assert rows == sorted(expected)
+
+
+def test_many_small_files_are_one_batch(spark, scratch):
+    folder = pathlib.Path(scratch, "in")
+    folder.mkdir()
+    for i in range(250):
+        (folder / f"{i}.txt").write_text(f"line of {i}\n")
+    got = ingest_lines(spark, str(folder), f"{scratch}/out")
+    assert sorted(r.line for r in got.collect()) == sorted(f"line of {i}" for i in range(250))
+    assert [p.name for p in pathlib.Path(scratch, "out", "checkpoint", "commits").glob("[0-9]*")] == ["0"]
