@@ -214,3 +214,16 @@ def test_word_counts_are_rendered_from_all_part_files(spark, lines_folder):
     from eddyline.plans.lines import line_sliding_word_count_job
 
     assert sorted(r.rendered for r in line_sliding_word_count_job(spark, lines_folder).collect()) == ["x : 60"] * 5 + ["y : 30"] * 5
+
+
+def test_counts_of_one_batch_stay_spread_over_tasks(spark, scratch):
+    for attempt in (1, 2):
+        spark.range(8).repartition(8).write.parquet(f"{scratch}/epoch=0/attempt={attempt}")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a table too large to send
+    try:
+        got = jobs.last_attempts(spark.read.parquet(scratch)).select("id", "attempt", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted((r.id, r.attempt) for r in got) == [(i, 2) for i in range(8)]
+    assert len({r.task for r in got}) > 1
