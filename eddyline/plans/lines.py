line_sliding_word_count_job: make windows from sorted seconds, not in hash tables

Symptom: Every count by second became five rows, one a window, before the shuffle; tasks gathered those rows in hash tables, which spill to disk on large inputs.
Evidence: On the 0.03 GB table the stage that makes the windows shuffled 282 MB and held up to 319 MB in a task. That table is too small to spill (0 MB before and after).
Fix: Shuffle the counts by word and hour, sort them, and make each window once, at the first second in it that has the word. A frequent word is still spread over tasks by the hour.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1180 -> 878 s, shuffle 2.46 -> 0.91 GB, spill 1.71 -> 0.00 GB, read 1.98 -> 1.50 GB, longest task 48 -> 31 s, peak JVM execution memory of a task 911 -> 705 MB; at 6 GB of input CPU 4589 -> 2986 s, shuffle 12.81 -> 5.28 GB, spill 10.01 -> 0.00 GB, read 8.32 -> 6.82 GB, longest task 215 -> 48 s, peak JVM execution memory of a task 3557 -> 1510 MB; with hot keys, at 1 GB of input CPU 1082 -> 772 s, shuffle 2.46 -> 0.91 GB, spill 1.71 -> 0.00 GB, read 1.98 -> 1.50 GB, longest task 43 -> 28 s, peak JVM execution memory of a task 910 -> 705 MB.

@@ -8,7 +8,7 @@ Arrival order is ``(landed_ts, path, line_no)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eddyline import sinks
@@ -87,9 +87,24 @@ def count_by_second(words: DataFrame) -> DataFrame:
 
 
 def sliding_word_counts(seconds: DataFrame, size_ms: int = 5000, slide_ms: int = 1000) -> DataFrame:
-    """Occurrences per word and sliding window, from counts by second; both sizes are whole seconds."""
-    windows = assign_sliding(seconds, "second", size_ms, slide_ms)
-    return windows.groupBy("word", "window_start", "window_end").agg(F.sum("count").alias("count"))
+    """Occurrences per word and sliding window, from counts by second; both sizes are whole seconds.
+
+    A task sorts the seconds of each word and hour, with those that the hour's last windows
+    reach into, and makes each window at the first second in it that has the word.  So it
+    holds the counts by second, not the several times as many windows.
+    """
+    hours = assign_sliding(seconds, "second", KEY_CHUNK_MS + size_ms, KEY_CHUNK_MS, start="hour", end="hour_end")
+    in_order = Window.partitionBy("word", "hour").orderBy("second")
+    sums = [F.sum("count").over(in_order.rangeBetween(0, ms)) for ms in range(0, size_ms, 1000)]
+    summed = hours.select("word", "hour", "second", F.lag("second").over(in_order).alias("before"), F.array(*sums).alias("sums"))
+    windows = assign_sliding(summed, "second", size_ms, slide_ms)
+    start = F.col("window_start")
+    is_first = F.col("before").isNull() | (F.col("before") < start)
+    starts_in_hour = (start >= F.col("hour")) & (start < F.col("hour") + KEY_CHUNK_MS)
+    seconds_left = ((F.col("window_end") - F.col("second")) / 1000).cast("int")
+    return windows.where(is_first & starts_in_hour).select(
+        "word", "window_start", "window_end", F.get("sums", seconds_left - 1).alias("count")
+    )
 
 
 def line_sliding_word_count_job(spark: SparkSession, folder: str) -> DataFrame:

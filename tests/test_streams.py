@@ -2,11 +2,13 @@
 
 import os
 import pathlib
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from eddyline.plans import bus as busjobs
+from eddyline.plans import lines
 from eddyline.session import checkpoint_root
 from eddyline.sources.landing import backfill_folder, read_landing, read_landing_stream
 from eddyline.sources.tables import read_parquet_stream
@@ -227,3 +229,27 @@ def test_counts_of_one_batch_stay_spread_over_tasks(spark, scratch):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert sorted((r.id, r.attempt) for r in got) == [(i, 2) for i in range(8)]
     assert len({r.task for r in got}) > 1
+
+
+@pytest.mark.parametrize("size_s, slide_s", [(5, 1), (6, 2), (5, 2), (2, 3)])
+def test_windows_from_seconds(spark, size_s, slide_s):
+    """Seconds counted in several batches, next to each other, at the turn of an hour, before 1970 or null."""
+    hour = 3600
+    seconds = [("a", hour - 2, 1), ("a", hour - 1, 2), ("a", hour - 1, 4), ("a", hour + 3, 8), ("b", hour, 1), ("b", hour + 40, 1),
+               ("", 0, 3), ("", -1, 5), ("c", None, 1), (None, 7, 1)]
+    want = Counter()
+    for word, at, count in seconds:
+        for start in range(at - size_s + 1, at + 1) if at is not None else ():
+            if start % slide_s == 0:
+                want[word, start * 1000, (start + size_s) * 1000] += count
+    counts = spark.createDataFrame([(w, None if s is None else s * 1000, c) for w, s, c in seconds], "word string, second bigint, count bigint")
+    got = lines.sliding_word_counts(counts, size_s * 1000, slide_s * 1000)
+    assert rows(got) == sorted(((*window, count) for window, count in want.items()), key=repr)
+
+
+def test_no_task_gathers_windows(spark):
+    """Only counts by second are shuffled and held; the windows, several times as many, are passed on one by one."""
+    seconds = spark.range(0, 60_000, 1000).select(F.lit("a").alias("word"), F.col("id").alias("second"), F.lit(1).cast("bigint").alias("count"))
+    plan = lines.sliding_word_counts(seconds)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan
+    assert "window_start" in plan and "window_start" not in plan[plan.index("Exchange"):]
