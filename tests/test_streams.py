@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eddyline.plans import bus as busjobs
 from eddyline.plans import lines
-from eddyline.session import checkpoint_root
+from eddyline.session import checkpoint_root, kept_on_disk
 from eddyline.sources.landing import backfill_folder, read_landing, read_landing_stream
 from eddyline.sources.tables import read_parquet_stream
 from eddyline.streaming import balances, jobs
@@ -124,6 +124,36 @@ def test_word_counts_over_restarts_equal_one_run(spark, sf001, scratch):
     assert rows(got) == rows(jobs.stream_line_word_count(spark, sf001))
 
 
+def test_a_landed_batch_is_computed_once_for_a_new_table(spark, scratch):
+    from eddyline.streaming.bus import land_batch
+
+    computed = spark.sparkContext.accumulator(0)
+    ids = spark.range(8, numPartitions=1).select((F.col("id") % 4).alias("koffset"))  # each record comes twice
+    counted = F.udf(lambda at: computed.add(1) or at, "bigint")
+    batch = ids.select(F.lit("a").alias("topic"), F.lit(0).alias("kpartition"), "koffset", F.timestamp_seconds(counted("koffset")).alias("broker_ts"))
+    land_batch(spark, batch, f"{scratch}/landing")
+    assert computed.value == 8
+    land_batch(spark, batch, f"{scratch}/landing")
+    assert sorted(r.koffset for r in spark.read.parquet(f"{scratch}/landing").collect()) == [0, 1, 2, 3]
+
+
+def test_outputs_of_the_fanout_share_one_shuffle(spark):
+    """Records next to the turn of an hour, two at the same time, a word of no letters."""
+    at = [("a", 3_599_999, 1), ("a", 3_600_000, 2), ("a", 3_600_000, 4), ("b", 5, 7), ("", -1, 3), ("", 0, 5)]
+    words = spark.createDataFrame([(0, i, *row) for i, row in enumerate(at)], "kpartition int, koffset bigint, word string, ms bigint, count bigint")
+    words = kept_on_disk(busjobs.words_by_hour(words.withColumn("broker_ts", F.timestamp_millis("ms")).drop("ms")))
+    raw, pairs, timed = busjobs.word_branches(words)
+    assert rows(raw.select("word", "count")) == sorted([(word, count) for word, _, count in at], key=repr)
+    assert rows(pairs.select("word", "count")) == [("", 8), ("a", 3)]
+    assert rows(timed.select("word", "count", "window_start")) == sorted(
+        [("a", 1, 3_590_000), ("a", 6, 3_600_000), ("b", 7, 0), ("", 3, -10_000), ("", 5, 0)], key=repr)
+    for branch in (raw, timed):
+        plan = branch._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan[:plan.index("InMemoryTableScan")]
+    assert len({r.task for r in words.select(F.spark_partition_id().alias("task")).collect()}) == 1  # so few rows need no more
+    words.unpersist()
+
+
 def test_word_fanout_over_restarts_equals_batch(spark, sf001, scratch):
     records = spark.read.parquet(f"{sf001}/bus_messages.parquet")
     for late in (1, 0):
